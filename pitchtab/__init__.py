@@ -16,4 +16,13 @@ Everything is expressed with DataFrame operations; Python runs inside tasks
 only for the per-document HTML parse and the per-file CSV record split.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Python tasks (the page parse, file writers, CSV
+# record split) are shipped with the task by value, so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]
