@@ -16,7 +16,7 @@ from pitchtab.operators import page_history as H
 from pitchtab.operators import page_parse as PP
 from pitchtab.operators import stat_tables as ST
 from pitchtab.operators import stats_extract as SE
-from pitchtab.session import cut_lineage
+from pitchtab.session import cut_lineage, run_dir
 from pitchtab.sources import tables
 
 
@@ -272,3 +272,25 @@ def glossary_label_heavy_hitters(spark: SparkSession, base_dir: str, support: fl
     counts = rows.groupBy("label").agg(F.sum("n_fetches").alias("n_approx"))
     total = counts.agg(F.sum("n_approx")).first()[0] or 0
     return counts.where(F.col("n_approx") >= F.lit(float(total) * support)).select("label", "n_approx")
+
+
+# --- whole job ----------------------------------------------------------------------------
+
+
+def stats_page_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole stats job; writes its CSV files under a fresh run folder."""
+    from pitchtab.plans import stats_job
+
+    return stats_job.run_from_tables(spark, base_dir, run_dir(spark, "stats-csv")).cells
+
+
+def stats_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pitchtab.plans import stats_job
+
+    return stats_job.run_from_tables(spark, base_dir, run_dir(spark, "stats-csv")).exported
+
+
+def stats_rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pitchtab.plans import stats_job
+
+    return stats_job.run_from_tables(spark, base_dir, None).rejected
