@@ -98,3 +98,24 @@ def category_playing_time(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.coalesce("n_matches", F.lit(0)) > 0).alias("n_matched"),
         F.coalesce(F.sum("sum_90s"), F.lit(0.0)).alias("total_90s"),
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+ARCHIVE_LATEST_VERSION_SQL = r"""
+WITH f AS (
+    SELECT CAST(regexp_extract(file_name, '^([0-9]{4})_(.+)\.csv$', 1) AS INTEGER) AS season,
+           regexp_extract(file_name, '^([0-9]{4})_(.+)\.csv$', 2) AS topic,
+           path, saved_at
+    FROM archive_files
+    WHERE regexp_full_match(file_name, '[0-9]{4}_.+\.csv')
+), r AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY season, topic ORDER BY saved_at DESC, path DESC) AS rn,
+           count(*) OVER (PARTITION BY season, topic) AS n
+    FROM f
+)
+SELECT season, topic, path, saved_at, CAST(n AS BIGINT) AS n_versions FROM r WHERE rn = 1
+"""
+
+REFERENCE_SQL = {"archive_latest_version": ARCHIVE_LATEST_VERSION_SQL}

@@ -221,3 +221,31 @@ def roster_season_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def roster_player_count_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return RR.player_count_approx(records(spark, base_dir))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+ROSTER_FILE_GLOB_SQL = r"""
+SELECT path AS doc_id, folder, file_name, modified_at
+FROM doc_files
+WHERE regexp_full_match(file_name, '[^/]*Roster Profile[^/]*\.pdf')
+"""
+
+ROSTER_SEASON_ASSIGN_SQL = r"""
+SELECT path AS doc_id, file_name,
+       CASE WHEN contains(file_name, '2025') THEN '2025' ELSE '2024' END AS season
+FROM doc_files
+WHERE regexp_full_match(file_name, '[^/]*Roster Profile[^/]*\.pdf')
+"""
+
+ROSTER_PAGE_FILTER_SQL = r"""
+SELECT DISTINCT doc_id, page_no, text
+FROM roster_pages
+WHERE page_no > 3 AND text IS NOT NULL AND text <> ''
+"""
+
+REFERENCE_SQL = {
+    "roster_file_glob": ROSTER_FILE_GLOB_SQL,
+    "roster_season_assign": ROSTER_SEASON_ASSIGN_SQL,
+    "roster_page_filter": ROSTER_PAGE_FILTER_SQL,
+}

@@ -294,3 +294,56 @@ def stats_rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     from pitchtab.plans import stats_job
 
     return stats_job.run_from_tables(spark, base_dir, None).rejected
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+STAT_PAGE_SCAN_SQL = r"""
+SELECT fetch_id, url, season, lower(topic) AS topic, fetched_at, CAST(length(html) AS BIGINT) AS n_chars
+FROM stat_pages
+WHERE status_code = 200 AND html IS NOT NULL AND html <> ''
+"""
+
+TABLE_TAG_COUNT_SQL = r"""
+SELECT fetch_id, CAST(len(regexp_extract_all(lower(html), '<table')) AS INTEGER) AS n_tags
+FROM stat_pages
+WHERE html IS NOT NULL AND len(regexp_extract_all(lower(html), '<table')) > 0
+"""
+
+STAT_PAGE_CHANGE_LOG_SQL = r"""
+WITH ok AS (
+    SELECT url, fetch_id, fetched_at, html FROM stat_pages
+    WHERE status_code = 200 AND html IS NOT NULL AND html <> ''
+), w AS (
+    SELECT url, fetch_id, fetched_at, html,
+           lag(fetch_id) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS prev_fetch_id,
+           lag(fetched_at) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS prev_fetched_at,
+           lag(html) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS prev_html
+    FROM ok
+)
+SELECT url, fetch_id, fetched_at, prev_fetch_id, prev_fetched_at
+FROM w
+WHERE prev_fetch_id IS NOT NULL AND html <> prev_html
+"""
+
+STAT_PAGE_LATEST_UPSERT_SQL = r"""
+WITH ok AS (
+    SELECT * FROM stat_pages WHERE status_code = 200 AND html IS NOT NULL AND html <> ''
+), w AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+           count(*) OVER (PARTITION BY url) AS n,
+           lead(html) OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS prev_html
+    FROM ok
+)
+SELECT url, fetch_id, fetched_at, season, topic, CAST(n AS BIGINT) AS n_fetches,
+       CASE WHEN prev_html IS NULL THEN NULL ELSE html <> prev_html END AS html_changed
+FROM w WHERE rn = 1
+"""
+
+REFERENCE_SQL = {
+    "stat_page_scan": STAT_PAGE_SCAN_SQL,
+    "table_tag_count": TABLE_TAG_COUNT_SQL,
+    "stat_page_change_log": STAT_PAGE_CHANGE_LOG_SQL,
+    "stat_page_latest_upsert": STAT_PAGE_LATEST_UPSERT_SQL,
+}
