@@ -40,12 +40,11 @@ def forward_fill(
         *[c for c in d.columns if c not in value_cols],
         *[F.last(c, ignorenulls=True).over(local_w).alias(c) for c in value_cols],
     )
-    # Last non-null value of each column in each bucket: one row per bucket.
-    summary = d.groupBy(*keys, _BUCKET).agg(
-        *[
-            F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"__last_{c}")
-            for c in value_cols
-        ]
+    # Last non-null value of each column in each bucket: the locally filled
+    # value of the bucket's last row. Deriving it from ``local`` lets both
+    # branches share one shuffle of the input.
+    summary = local.groupBy(*keys, _BUCKET).agg(
+        *[F.max_by(F.col(c), F.col(order_col)).alias(f"__last_{c}") for c in value_cols]
     )
     carry_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
@@ -82,9 +81,10 @@ def previous_row(
         *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry_cols],
         (F.row_number().over(w) == 1).alias("__first_in_bucket"),
     )
-    # Last row of every bucket, then the last row of the previous bucket.
+    # Last row of every bucket, then the last row of the previous bucket
+    # (taken from ``local`` so that both branches share one shuffle).
     fields = order_cols + [c for c in carry_cols if c not in order_cols]
-    last = d.groupBy(*keys, _BUCKET).agg(F.max(F.struct(*fields)).alias("__last"))
+    last = local.groupBy(*keys, _BUCKET).agg(F.max(F.struct(*fields)).alias("__last"))
     carry_w = Window.partitionBy(*keys).orderBy(_BUCKET)
     carry = last.select(*keys, _BUCKET, F.lag("__last").over(carry_w).alias("__carry"))
     joined = local.join(carry, [*keys, _BUCKET], "left")

@@ -347,3 +347,58 @@ REFERENCE_SQL = {
     "stat_page_change_log": STAT_PAGE_CHANGE_LOG_SQL,
     "stat_page_latest_upsert": STAT_PAGE_LATEST_UPSERT_SQL,
 }
+
+
+# --- further reports -------------------------------------------------------------------------
+
+
+def stat_page_fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetch outcomes per topic and status: how often the crawler was blocked or got nothing.
+
+    Outcome is ``ok`` (200 with a body), ``empty`` (no body), ``blocked``
+    (403 or 503) or ``failed`` (anything else). Topic is lower-cased.
+    """
+    p = _pages(spark, base_dir)
+    outcome = (
+        F.when((F.col("status_code") == 200) & F.col("html").isNotNull() & (F.col("html") != ""), F.lit("ok"))
+        .when(F.col("html").isNull() | (F.col("html") == ""), F.lit("empty"))
+        .when(F.col("status_code").isin(403, 503), F.lit("blocked"))
+        .otherwise(F.lit("failed"))
+    )
+    return p.groupBy(F.lower("topic").alias("topic"), "status_code", outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+
+
+def stats_typed_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extracted cells with their column's inferred type and, for numbers, the value as double.
+
+    Types are inferred per page body from the kept, normalised cells, then
+    attached to each fetch's cells; the cell text itself is unchanged.
+    """
+    fetches = _fetches(spark, base_dir, with_table_tag=True)
+    parsed = cut_lineage(PP.parse_bodies(fetches))
+    keys = PP.fetch_keys(fetches)
+    compact = SE.compact_tables(parsed).join(
+        ST.cleaned_tables(parsed).select(
+            "body_key", ST.infer_types(F.col("norm_rows"), F.col("n_cols")).alias("dtypes")
+        ),
+        "body_key",
+    )
+    per_fetch = keys.join(compact, "body_key", "inner")
+    rows = per_fetch.select("fetch_id", "labels", "dtypes", F.posexplode("norm_rows").alias("row_idx", "r"))
+    cells = rows.select(
+        "fetch_id", F.col("row_idx").cast("int"), "labels", "dtypes", F.posexplode("r").alias("col_idx", "value")
+    )
+    dtype = F.get(F.col("dtypes"), F.col("col_idx"))
+    return cells.select(
+        "fetch_id",
+        "row_idx",
+        F.col("col_idx").cast("int"),
+        F.get(F.col("labels"), F.col("col_idx")).alias("column_name"),
+        dtype.alias("dtype"),
+        "value",
+        F.when(dtype.isin("long", "double"), F.col("value").try_cast("double")).alias("value_double"),
+    )
