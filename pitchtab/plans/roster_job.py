@@ -41,18 +41,30 @@ def run(
     out_dir: str | None,
     glob: str = R.ROSTER_GLOB,
     report: bool = True,
+    echo=print,
 ) -> DataFrame:
-    """Run the roster job and return its records (materialised)."""
+    """Run the roster job and return its records (materialised).
+
+    With ``report``, documents without records are warned about and the
+    per-document summary is printed through ``echo``, one line per document,
+    streamed from the cluster partition by partition.
+    """
     docs = R.assign_season(R.select_documents(files, glob))
     records = cut_lineage(R.roster_records(pages, files, glob))
     if out_dir is not None:
         sinks.write_partitioned_csv(season_output(records), out_dir, "season")
     if report:
         for row in RR.empty_documents(docs, pages, records).toLocalIterator():
-            log.warning("roster document %s yielded no player records (%d pages, %d club pages)",
-                        row.doc_id, row.n_pages, row.n_team_pages)
+            log.warning(
+                "roster document %s yielded no player records (%d pages, %d club pages)",
+                row.doc_id, row.n_pages, row.n_team_pages,
+            )
         for row in RR.doc_report(records).orderBy("doc_id").toLocalIterator():
-            log.info("roster report %s", row.asDict())
+            echo(
+                f"{row.doc_id}: {row.n_teams} clubs, {row.n_players} players "
+                f"(Designated Player {row.n_designated}, U22 Initiative {row.n_u22}, TAM Player {row.n_tam}, "
+                f"Homegrown {row.n_homegrown}, Generation Adidas {row.n_generation_adidas}, Standard {row.n_standard})"
+            )
     return records
 
 

@@ -278,10 +278,11 @@ def glossary_label_heavy_hitters(spark: SparkSession, base_dir: str, support: fl
 
 
 def stats_page_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole stats job; writes its CSV files under a fresh run folder."""
+    """The whole stats job; writes its CSV files and quarantine list under a fresh run folder."""
     from pitchtab.plans import stats_job
 
-    return stats_job.run_from_tables(spark, base_dir, run_dir(spark, "stats-csv")).cells
+    root = run_dir(spark, "stats-job")
+    return stats_job.run_from_tables(spark, base_dir, f"{root}/csv", f"{root}/rejected").cells
 
 
 def stats_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
