@@ -40,21 +40,17 @@ def _pair_regex() -> str:
 def text_pairs(parsed: DataFrame) -> DataFrame:
     """Every ``key -- description`` pair of each page text, in order.
 
+    The page text is scanned once for whole matches; each short match is
+    then split into key and description with the same pattern.
     Columns: body_key, pos, abbrev, label (both stripped).
     """
     rx = _pair_regex()
-    pairs = parsed.select(
-        "body_key",
-        F.arrays_zip(
-            F.regexp_extract_all("text", F.lit(rx), 1).alias("k"),
-            F.regexp_extract_all("text", F.lit(rx), 2).alias("v"),
-        ).alias("pairs"),
-    )
-    return pairs.select("body_key", F.posexplode("pairs").alias("pos", "p")).select(
+    matches = parsed.select("body_key", F.posexplode(F.regexp_extract_all("text", F.lit(rx), 0)).alias("pos", "m"))
+    return matches.select(
         "body_key",
         F.col("pos").cast("int"),
-        strip_ws(F.col("p.k")).alias("abbrev"),
-        strip_ws(F.col("p.v")).alias("label"),
+        strip_ws(F.regexp_extract("m", rx, 1)).alias("abbrev"),
+        strip_ws(F.regexp_extract("m", rx, 2)).alias("label"),
     )
 
 

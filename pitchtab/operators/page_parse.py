@@ -105,14 +105,14 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def parse_partitions(df: DataFrame) -> int:
-    """Tasks for the Python pass: at least two per core, and more for big inputs.
+    """Tasks for the Python pass: four per core, and more for big inputs.
 
     The count is explicit so adaptive execution does not merge the parse
     into a few tasks because its input rows look small to the shuffle.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return max(2 * cores, 4 * df.rdd.getNumPartitions())
+    return max(4 * cores, 4 * df.rdd.getNumPartitions())
 
 
 def parse_bodies(fetches: DataFrame) -> DataFrame:
