@@ -2,22 +2,20 @@
 
 Both jobs keep a ``BatchLog`` of the keys they finished (documents for the
 roster job, fetches for the stats job). A run computes the new keys with an
-anti join against the log, writes their output under a batch folder, and
-commits the keys last. Re-running after a stop repeats only the uncommitted
-batch; delivering the same input again finds nothing new.
+anti join against the log, writes their output into a fresh attempt folder
+of a new batch, and commits the keys last. Re-running after a stop redoes
+only the uncommitted batch; delivering the same input again finds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchtab.operators import roster as R
 from pitchtab.plans import stats_job
 from pitchtab.session import cut_lineage
-from pitchtab.sources import store
-from pitchtab.streaming.progress import BatchLog
+from pitchtab.streaming.progress import BatchLog, new_attempt
 
 ROSTER_OUTPUT = T.StructType(
     [
@@ -25,31 +23,23 @@ ROSTER_OUTPUT = T.StructType(
         T.StructField("page_no", T.IntegerType()),
         T.StructField("table_idx", T.IntegerType()),
         T.StructField("row_idx", T.IntegerType()),
-        *[T.StructField(c, T.StringType()) for c in R.RECORD_FIELDS],
-        T.StructField("batch", T.IntegerType()),
         T.StructField("season", T.StringType()),
+        *[T.StructField(c, T.StringType()) for c in R.RECORD_FIELDS],
     ]
 )
 
 
-def _committed_output(spark: SparkSession, out_dir: str, log: BatchLog, schema: T.StructType) -> DataFrame:
-    batches = log.committed_batches()
-    if not batches or not store.exists(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out_dir).where(F.col("batch").isin(batches))
-
-
 class RosterIngest:
     """Roster job over growing deliveries of whole documents.
 
-    Output: Parquet records under ``out_dir/batch=<n>/season=<s>/``.
+    Records go to ``<root>/records/batch=<n>/attempt=<id>/season=<s>/``
+    (Parquet); the commit marker lists the documents the batch covered.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, out_dir: str, glob: str = R.ROSTER_GLOB):
+    def __init__(self, spark: SparkSession, root: str, glob: str = R.ROSTER_GLOB):
         self.spark = spark
-        self.out_dir = out_dir.rstrip("/")
         self.glob = glob
-        self.log = BatchLog(spark, state_dir, "doc_id", T.StringType())
+        self.log = BatchLog(spark, root, "doc_id", T.StringType())
 
     def run(self, pages: DataFrame, files: DataFrame) -> int | None:
         """Process the documents of this delivery not yet done; returns the batch number."""
@@ -58,15 +48,15 @@ class RosterIngest:
         new = cut_lineage(self.log.new_keys(delivered))
         if new.isEmpty():
             return None
-        batch = self.log.next_batch()
+        batch, attempt = self.log.next_batch(), new_attempt()
         records = R.roster_records(pages.join(new, "doc_id", "left_semi"), files, self.glob)
-        records.write.mode("overwrite").partitionBy("season").parquet(f"{self.out_dir}/batch={batch}")
-        self.log.commit(batch, new)
+        records.write.mode("errorifexists").partitionBy("season").parquet(self.log.path("records", batch, attempt))
+        self.log.commit(batch, attempt, new)
         return batch
 
     def output(self) -> DataFrame:
         """Accumulated records of all committed batches."""
-        out = _committed_output(self.spark, self.out_dir, self.log, ROSTER_OUTPUT)
+        out = self.log.read("records", ROSTER_OUTPUT)
         return out.select("doc_id", "page_no", "table_idx", "row_idx", "season", *R.RECORD_FIELDS)
 
 
@@ -77,7 +67,6 @@ CELLS = T.StructType(
         T.StructField("col_idx", T.IntegerType()),
         T.StructField("column_name", T.StringType()),
         T.StructField("value", T.StringType()),
-        T.StructField("batch", T.IntegerType()),
     ]
 )
 
@@ -85,27 +74,27 @@ CELLS = T.StructType(
 class StatsIngest:
     """Stats job over fetches as they accumulate, each fetch processed once.
 
-    Cells go to ``out_dir/cells/batch=<n>/`` and CSV files to ``out_dir/csv``.
+    Cells go to ``<root>/cells/batch=<n>/attempt=<id>/`` and CSV files to
+    ``<root>/csv``; the commit marker lists the fetches the batch covered.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, out_dir: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.out_dir = out_dir.rstrip("/")
-        self.log = BatchLog(spark, state_dir, "fetch_id", T.LongType())
+        self.root = root.rstrip("/")
+        self.log = BatchLog(spark, root, "fetch_id", T.LongType())
 
     def run(self, pages: DataFrame) -> int | None:
         fresh = cut_lineage(self.log.new_keys(pages.select("fetch_id")))
         if fresh.isEmpty():
             return None
-        batch = self.log.next_batch()
+        batch, attempt = self.log.next_batch(), new_attempt()
         batch_pages = pages.join(fresh, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
-        outputs = stats_job.run(self.spark, batch_pages, f"{self.out_dir}/csv")
+        outputs = stats_job.run(self.spark, batch_pages, f"{self.root}/csv")
         if outputs.exported is not None:
             outputs.exported.count()
-        outputs.cells.write.mode("overwrite").parquet(f"{self.out_dir}/cells/batch={batch}")
-        self.log.commit(batch, fresh)
+        outputs.cells.write.mode("errorifexists").parquet(self.log.path("cells", batch, attempt))
+        self.log.commit(batch, attempt, fresh)
         return batch
 
     def output(self) -> DataFrame:
-        out = _committed_output(self.spark, f"{self.out_dir}/cells", self.log, CELLS)
-        return out.select("fetch_id", "row_idx", "col_idx", "column_name", "value")
+        return self.log.read("cells", CELLS).select(*[f.name for f in CELLS.fields])

@@ -1,18 +1,20 @@
 """Structured Streaming versions of the jobs.
 
-Every stream reads stored tables with their declared schema as a file
-stream and processes micro-batches with ``foreachBatch``. Each batch writes
-its results under ``batch=<id>`` with overwrite, so the replay of a batch
-after a failure (Spark's checkpoint re-runs the last uncommitted batch)
-rewrites the same folder instead of appending twice.
+Every stream reads a stored table with its declared schema as a file
+stream and handles micro-batches with ``foreachBatch``. A batch writes its
+outputs into write-once attempt folders and commits them last
+(``progress.BatchLog``); a batch replayed after a failure writes a fresh
+attempt, and readers take one committed attempt per batch, so nothing is
+counted twice and nothing is deleted.
 
 * Stats extraction is stateless per fetch, so late fetches need no
   watermark: a fetch is extracted whenever it arrives.
 * The latest-fetch table is merged per batch into a versioned table keyed
-  by url (``LatestFetchTable``); fetch ids already seen are skipped.
+  by url (``LatestFetchTable``); fetch ids already counted are skipped.
 * Roster pages can arrive late and change the carried context of later
-  pages, so each batch stores its pages and re-parses only the documents it
-  touched; a document's records are those of the last batch that touched it.
+  pages, so each batch stores its pages (the per-document state) and
+  re-parses only the documents it touched; a document's records are those
+  of the last committed batch that touched it.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import types as T
 from pitchtab.operators import page_history as H
 from pitchtab.operators import roster as R
 from pitchtab.plans import stats_job
-from pitchtab.sources import store, tables
+from pitchtab.sources import tables
+from pitchtab.streaming.progress import BatchLog, new_attempt
 
 
 def file_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,12 +50,6 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not store.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 # --- stats extraction ----------------------------------------------------------------------
 
 CELL_SCHEMA = T.StructType(
@@ -67,46 +64,42 @@ CELL_SCHEMA = T.StructType(
 
 
 def stats_extract_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Extract labelled cells of every arriving fetch into ``out_dir/cells``."""
-    out_dir = out_dir.rstrip("/")
+    """Extract labelled cells (and CSV files) of every arriving fetch under ``out_dir``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        outputs = stats_job.run(batch.sparkSession, batch, f"{out_dir}/csv")
+        log = BatchLog(batch.sparkSession, out_dir)
+        if log.is_committed(batch_id):
+            return
+        attempt = new_attempt()
+        outputs = stats_job.run(batch.sparkSession, batch, log.path("csv", batch_id, attempt))
         if outputs.exported is not None:
             outputs.exported.count()
-        outputs.cells.write.mode("overwrite").parquet(f"{out_dir}/cells/batch={batch_id}")
+        outputs.cells.write.mode("errorifexists").parquet(log.path("cells", batch_id, attempt))
+        log.commit(batch_id, attempt)
 
     _run(stream, handle, checkpoint)
 
 
 def stats_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    cells = _read_or_empty(spark, f"{out_dir.rstrip('/')}/cells", CELL_SCHEMA)
+    cells = BatchLog(spark, out_dir).read("cells", CELL_SCHEMA)
     return cells.select(*[f.name for f in CELL_SCHEMA.fields])
 
 
 # --- latest fetch per url ----------------------------------------------------------------------
 
-SEEN = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("batch", T.IntegerType())])
-
 
 def latest_fetch_stream(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
     """Merge each batch's successful fetches into the latest-fetch table."""
-    table_dir = table_dir.rstrip("/")
-    seen_dir = f"{table_dir}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fetches = H.qualifying_fetches(batch).dropDuplicates(["fetch_id"])
-        seen = _read_or_empty(spark, seen_dir, SEEN).where(F.col("batch") < batch_id)
-        fresh = fetches.join(seen.select("fetch_id"), "fetch_id", "left_anti")
-        H.LatestFetchTable(spark, f"{table_dir}/table").upsert(fresh, version=batch_id)
-        fresh.select("fetch_id").write.mode("overwrite").parquet(f"{seen_dir}/batch={batch_id}")
+        table = H.LatestFetchTable(batch.sparkSession, table_dir)
+        table.upsert(H.qualifying_fetches(batch), version=batch_id, track_seen=True)
 
     _run(stream, handle, checkpoint)
 
 
 def latest_fetches(spark: SparkSession, table_dir: str) -> DataFrame:
-    return H.LatestFetchTable(spark, f"{table_dir.rstrip('/')}/table").read()
+    return H.LatestFetchTable(spark, table_dir).read()
 
 
 # --- roster pages ------------------------------------------------------------------------------
@@ -119,53 +112,52 @@ RECORDS = T.StructType(
         T.StructField("row_idx", T.IntegerType()),
         T.StructField("season", T.StringType()),
         *[T.StructField(c, T.StringType()) for c in R.RECORD_FIELDS],
-        T.StructField("batch", T.IntegerType()),
     ]
 )
-TOUCHED = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("batch", T.IntegerType())])
+TOUCHED = T.StructType([T.StructField("doc_id", T.StringType())])
 COUNTS = T.StructType(
     [
         T.StructField("doc_id", T.StringType()),
         T.StructField("season", T.StringType()),
         T.StructField("category", T.StringType()),
         T.StructField("n", T.LongType()),
-        T.StructField("batch", T.IntegerType()),
     ]
 )
-PAGES = T.StructType([*tables.ROSTER_PAGES.fields, T.StructField("batch", T.IntegerType())])
 
 
 def roster_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Parse roster pages as they arrive, revising the documents each batch touches.
 
-    Per batch: store its pages (the per-document state), re-parse every
-    touched document from all its stored pages, and write that document's
-    records and per-category counts under the batch number.
+    Per batch: store its pages, re-parse every touched document from all its
+    committed pages plus this batch's, and write that document's records and
+    per-category counts; commit last.
     """
-    out_dir = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{out_dir}/pages/batch={batch_id}")
+        log = BatchLog(spark, out_dir)
+        if log.is_committed(batch_id):
+            return
+        attempt = new_attempt()
+        batch.write.mode("errorifexists").parquet(log.path("pages", batch_id, attempt))
         touched = batch.select("doc_id").distinct()
-        stored = spark.read.schema(PAGES).parquet(f"{out_dir}/pages").where(F.col("batch") <= batch_id)
-        doc_pages = stored.drop("batch").join(touched, "doc_id", "left_semi")
+        stored = log.read("pages", tables.ROSTER_PAGES, up_to=batch_id - 1).drop("batch")
+        doc_pages = stored.unionByName(batch.select(*stored.columns)).join(touched, "doc_id", "left_semi")
         records = R.roster_records(doc_pages, files)
-        records.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
+        records.write.mode("errorifexists").parquet(log.path("records", batch_id, attempt))
         counts = records.groupBy("doc_id", "season", "category").agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{out_dir}/touched/batch={batch_id}")
+        counts.write.mode("errorifexists").parquet(log.path("counts", batch_id, attempt))
+        touched.write.mode("errorifexists").parquet(log.path("touched", batch_id, attempt))
+        log.commit(batch_id, attempt)
 
     _run(stream, handle, checkpoint)
 
 
 def _current(spark: SparkSession, out_dir: str, what: str, schema: T.StructType) -> DataFrame:
-    """Rows of ``what`` from the last batch that touched each document."""
-    out_dir = out_dir.rstrip("/")
-    touched = _read_or_empty(spark, f"{out_dir}/touched", TOUCHED)
-    last = touched.groupBy("doc_id").agg(F.max("batch").alias("batch"))
-    rows = _read_or_empty(spark, f"{out_dir}/{what}", schema)
-    return rows.join(last, ["doc_id", "batch"], "left_semi").drop("batch")
+    """Rows of ``what`` from the last committed batch that touched each document."""
+    log = BatchLog(spark, out_dir)
+    last = log.read("touched", TOUCHED).groupBy("doc_id").agg(F.max("batch").alias("batch"))
+    return log.read(what, schema).join(last, ["doc_id", "batch"], "left_semi").drop("batch")
 
 
 def roster_current_records(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -19,13 +19,12 @@ def _records(spark, base):
 
 def test_roster_ingest_resumes_and_ignores_repeats(spark, sf_odd, tmp_path):
     pages, files = tables.roster_pages(spark, sf_odd), tables.doc_files(spark, sf_odd)
-    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    root = str(tmp_path / "ingest")
     docs = [r.doc_id for r in R.select_documents(files).collect()]
     first = pages.where(F.col("doc_id") == docs[0])
-    assert RosterIngest(spark, state, out).run(first, files) == 0
-    # A stop after writing output but before committing: the batch is redone.
-    RosterIngest(spark, state, out).run(pages, files)
-    again = RosterIngest(spark, state, out)
+    assert RosterIngest(spark, root).run(first, files) == 0
+    RosterIngest(spark, root).run(pages, files)
+    again = RosterIngest(spark, root)
     assert again.run(pages, files) is None
     want = _records(spark, sf_odd)
     assert normalized(again.output().collect()) == normalized(want.collect())
@@ -33,10 +32,10 @@ def test_roster_ingest_resumes_and_ignores_repeats(spark, sf_odd, tmp_path):
 
 def test_roster_ingest_uncommitted_batch_is_redone(spark, sf_small, tmp_path):
     pages, files = tables.roster_pages(spark, sf_small), tables.doc_files(spark, sf_small)
-    state, out = str(tmp_path / "state"), str(tmp_path / "out")
-    # Output of batch 0 exists but was never committed (the run stopped).
-    R.roster_records(pages, files).write.partitionBy("season").parquet(f"{out}/batch=0")
-    job = RosterIngest(spark, state, out)
+    root = str(tmp_path / "ingest")
+    job = RosterIngest(spark, root)
+    # An attempt of batch 0 was written but never committed (the run stopped).
+    R.roster_records(pages, files).write.partitionBy("season").parquet(job.log.path("records", 0, "stopped"))
     assert job.output().count() == 0
     assert job.run(pages, files) == 0
     assert normalized(job.output().collect()) == normalized(_records(spark, sf_small).collect())
@@ -44,10 +43,10 @@ def test_roster_ingest_uncommitted_batch_is_redone(spark, sf_small, tmp_path):
 
 def test_stats_ingest_each_fetch_once(spark, sf_small, tmp_path):
     pages = tables.stat_pages(spark, sf_small)
-    job = StatsIngest(spark, str(tmp_path / "state"), str(tmp_path / "out"))
+    job = StatsIngest(spark, str(tmp_path / "ingest"))
     ids = sorted(r.fetch_id for r in pages.select("fetch_id").collect())
     job.run(pages.where(F.col("fetch_id") <= ids[len(ids) // 2]))
-    StatsIngest(spark, str(tmp_path / "state"), str(tmp_path / "out")).run(pages)
+    StatsIngest(spark, str(tmp_path / "ingest")).run(pages)
     assert job.run(pages) is None
     from pitchtab.plans import stats_job
 
