@@ -30,6 +30,17 @@ from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Open elements that a new cell, row or table section closes implicitly.
+_SECTION = {"td", "th", "tr", "thead", "tbody", "tfoot"}
+_CLOSERS = {
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+    "thead": {"td", "th", "tr", "thead", "tbody", "tfoot"},
+    "tbody": {"td", "th", "tr", "thead", "tbody", "tfoot"},
+    "tfoot": {"td", "th", "tr", "thead", "tbody", "tfoot"},
+}
+_TABLE_STOP = {"table"}
 # Elements whose text is not page text.
 SILENT = {"script", "style", "template"}
 # Newline runs, or runs of two or more white-space characters, in cell text.
@@ -164,20 +175,23 @@ class _PageReader(HTMLParser):
         self.open_ths: list[dict] = []
         self.silent = 0
         self.hidden = 0
+        self.open_count: dict[str, int] = {}
 
     # -- element stack -------------------------------------------------------
     def _push(self, tag: str, hidden: bool, table: _Table | None = None):
         self.stack.append([tag, hidden, table])
+        self.open_count[tag] = self.open_count.get(tag, 0) + 1
         if hidden:
             self.hidden += 1
         if tag in SILENT:
             self.silent += 1
 
     def _pop_to(self, tag: str):
-        if not any(e[0] == tag for e in self.stack):
+        if not self.open_count.get(tag):
             return
         while self.stack:
             name, hidden, table = self.stack.pop()
+            self.open_count[name] -= 1
             if hidden:
                 self.hidden -= 1
             if name in SILENT:
@@ -220,22 +234,20 @@ class _PageReader(HTMLParser):
 
     # -- parser callbacks ----------------------------------------------------
     def handle_starttag(self, tag, attrs):
-        a = {k: (v if v is not None else "") for k, v in attrs}
-        hidden = _hidden(a)
+        a = {k: (v if v is not None else "") for k, v in attrs} if attrs else {}
+        hidden = "style" in a and _hidden(a)
         if tag in VOID:
             if tag == "br" and not self.silent and not self.hidden:
                 for t in self.open_tables:
                     if t.cell is not None:
                         t.cell.parts.append("\n")
             return
-        if tag in ("td", "th", "tr", "thead", "tbody", "tfoot"):
-            closers = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
-                       "thead": {"td", "th", "tr", "thead", "tbody", "tfoot"}}
-            closers["tbody"] = closers["tfoot"] = closers["thead"]
-            open_one = self._inside_open(closers[tag], {"table"})
+        if tag in _SECTION:
+            closers = _CLOSERS[tag]
+            open_one = self._inside_open(closers, _TABLE_STOP)
             while open_one is not None:
                 self._pop_to(open_one)
-                open_one = self._inside_open(closers[tag], {"table"})
+                open_one = self._inside_open(closers, _TABLE_STOP)
         elif tag == "p" and self._inside_open({"p"}, {"table", "td", "th", "div"}):
             self._pop_to("p")
         if tag == "th":
