@@ -57,24 +57,29 @@ def _hidden(attrs: dict) -> bool:
     return "display:none" in style.replace(" ", "").lower()
 
 
+# Largest colspan and rowspan a table honours (the HTML standard's limits).
+MAX_COLSPAN = 1000
+MAX_ROWSPAN = 65534
+
+
 class _Cell:
     __slots__ = ("is_th", "parts", "colspan", "rowspan")
 
     def __init__(self, is_th: bool, attrs: dict):
         self.is_th = is_th
         self.parts: list[str] = []
-        self.colspan = _span(attrs.get("colspan"))
-        self.rowspan = _span(attrs.get("rowspan"))
+        self.colspan = _span(attrs.get("colspan"), MAX_COLSPAN)
+        self.rowspan = _span(attrs.get("rowspan"), MAX_ROWSPAN)
 
 
-def _span(v) -> int:
+def _span(v, limit: int) -> int:
     if v is None:
         return 1
     try:
         n = int(str(v).strip())
     except (TypeError, ValueError):
         return 1
-    return n if n > 0 else 1
+    return min(n, limit) if n > 0 else 1
 
 
 class _Table:

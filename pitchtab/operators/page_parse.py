@@ -10,6 +10,7 @@ joined back to fetches by key only where a per-fetch answer is needed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 
 from pitchtab.functions.html_doc import read_page
 
+log = logging.getLogger(__name__)
+
 TABLE = T.StructType(
     [
         T.StructField("n_header_rows", T.IntegerType()),
@@ -95,7 +98,13 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keys = batch.column("body_key").to_pylist()
         htmls = batch.column("html").to_pylist()
         for key, html in zip(keys, htmls):
-            page = read_page(html)
+            try:
+                page = read_page(html)
+            except Exception as exc:
+                # One unreadable page must not fail the job: it yields no
+                # text, tables or tooltips and is reported by the quarantine list.
+                log.warning("page body could not be read: %s", exc)
+                page = {"text": None, "tables": [], "tips": []}
             out.append({"body_key": key, **page})
             if len(out) >= _BATCH:
                 yield pa.RecordBatch.from_pylist(out, schema=_ARROW)

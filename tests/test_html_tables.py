@@ -92,3 +92,9 @@ def test_type_inference(spark):
     assert got == ["long", "double", "string"]
     empty = spark.createDataFrame([([[None], [None]],)], "rows array<array<string>>")
     assert empty.select(ST.infer_types(F.col("rows"), F.lit(1))).first()[0] == ["double"]
+
+
+def test_spans_are_clamped_to_html_limits():
+    # Made-up markup with an absurd colspan.
+    page = read_page('<table><tr><th colspan="999999999">A</th></tr><tr><td>1</td></tr></table>')
+    assert page["tables"][0]["n_cols"] == 1000
