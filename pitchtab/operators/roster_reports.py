@@ -200,3 +200,29 @@ def latest_per_season(records: DataFrame, docs: DataFrame) -> DataFrame:
         F.max(F.struct("modified_at", "doc_id")).getField("doc_id").alias("doc_id")
     )
     return records.join(winners, ["season", "doc_id"], "left_semi")
+
+
+def budget_history(club: DataFrame, docs: DataFrame) -> DataFrame:
+    """Budget and roster model in force for each club in each document, newest document first.
+
+    ``club`` holds the club pages of page_context_fill; ``docs`` the selected
+    documents with season and modified_at. The values are those in force on
+    the club's first page of the document; ``doc_rank`` is 1 for the most
+    recently modified document of that season and club.
+    """
+    first = club.groupBy("doc_id", "team").agg(
+        F.min_by(F.struct("roster_model", "gam"), F.col("page_no")).alias("ctx"),
+        F.min("page_no").alias("first_page"),
+    )
+    per_doc = first.join(docs.select("doc_id", "season", "modified_at"), "doc_id", "inner")
+    w = Window.partitionBy("season", "team").orderBy(F.col("modified_at").desc(), F.col("doc_id").desc())
+    return per_doc.select(
+        "season",
+        "team",
+        "doc_id",
+        "modified_at",
+        "first_page",
+        F.coalesce(F.col("ctx.roster_model"), F.lit("")).alias("roster_model"),
+        F.coalesce(F.col("ctx.gam"), F.lit("")).alias("gam"),
+        F.row_number().over(w).cast("int").alias("doc_rank"),
+    )

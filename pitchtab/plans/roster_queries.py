@@ -223,6 +223,16 @@ def roster_player_count_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return RR.player_count_approx(records(spark, base_dir))
 
 
+def roster_budget_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Budget and roster model per club across all selected roster documents, newest first."""
+    pages, files = _pages(spark, base_dir), _files(spark, base_dir)
+    docs = R.select_documents(files)
+    seasons = R.assign_season(docs).select("doc_id", "season")
+    selected = pages.join(docs.select("doc_id"), "doc_id", "left_semi")
+    _, club = R.context_pages(selected)
+    return RR.budget_history(club, docs.join(seasons, "doc_id"))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------------
 
 ROSTER_FILE_GLOB_SQL = r"""

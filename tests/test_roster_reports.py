@@ -90,3 +90,22 @@ def test_season_overwrite_keeps_newest_document(spark, case):
     winners = {v[1] for v in best.values()}
     got = Q.roster_season_overwrite(spark, base).select("doc_id").distinct().collect()
     assert {r.doc_id for r in got} == winners
+
+
+def test_budget_history_ranks_documents_newest_first(spark, case):
+    base, _ = case
+    rows = Q.roster_budget_history(spark, base).collect()
+    assert rows
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.season, r.team), []).append(r)
+    for members in groups.values():
+        members.sort(key=lambda r: r.doc_rank)
+        assert [r.doc_rank for r in members] == list(range(1, len(members) + 1))
+        keys = [(r.modified_at, r.doc_id) for r in members]
+        assert keys == sorted(keys, reverse=True)
+    context = {(r.doc_id, r.page_no): r for r in Q.page_context_fill(spark, base).collect()}
+    for r in rows:
+        first = context[(r.doc_id, r.first_page)]
+        assert first.team == r.team
+        assert (first.roster_model or "", first.gam or "") == (r.roster_model, r.gam)
