@@ -128,11 +128,15 @@ def parse_bodies(fetches: DataFrame) -> DataFrame:
     """Read every distinct page body once: ``body_key, text, tables, tips``.
 
     ``fetches`` must carry ``body_key`` and ``html`` (see ``usable_fetches``).
-    Bodies are hash-partitioned by key, which both spreads the parse and
-    lets the de-duplication reuse that partitioning.
+    De-duplication comes first: its partial aggregation keeps one copy per
+    key in every input task, so a body fetched very often crosses the
+    shuffle once per task, not once per fetch. The distinct bodies are then
+    hash-partitioned by key (uniform, deterministic on retry) to spread the
+    parse.
     """
     bodies = fetches.select("body_key", "html")
-    distinct = bodies.repartition(parse_partitions(bodies), "body_key").dropDuplicates(["body_key"])
+    n = parse_partitions(bodies)
+    distinct = bodies.dropDuplicates(["body_key"]).repartition(n, "body_key")
     return distinct.mapInArrow(_read_batches, PARSED)
 
 
