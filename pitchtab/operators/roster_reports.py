@@ -168,16 +168,19 @@ def unassigned_pages(pages: DataFrame) -> DataFrame:
 
 
 def empty_documents(docs: DataFrame, pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Selected documents that yield no records, with page counts for triage."""
-    selected = pages.join(docs.select("doc_id"), "doc_id", "left_semi")
+    """Selected documents that yield no records, with page counts for triage.
+
+    The documents without records are found first (an anti join), so the
+    page counts and the context fill run only over their pages.
+    """
+    with_records = records.select("doc_id").distinct()
+    empty = docs.select("doc_id", "file_name").join(with_records, "doc_id", "left_anti")
+    selected = pages.join(empty.select("doc_id"), "doc_id", "left_semi")
     n_pages = selected.groupBy("doc_id").agg(F.count_distinct("page_no").alias("n_pages"))
     _, club = R.context_pages(selected)
     n_team = club.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_team_pages"))
-    with_records = records.select("doc_id").distinct()
     return (
-        docs.select("doc_id", "file_name")
-        .join(with_records, "doc_id", "left_anti")
-        .join(n_pages, "doc_id", "left")
+        empty.join(n_pages, "doc_id", "left")
         .join(n_team, "doc_id", "left")
         .select(
             "doc_id",

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from pitchtab.operators import roster as R
+from pitchtab.operators import roster_reports as RR
 from pitchtab.sources import tables
 from tests.compare import normalized
 
@@ -41,6 +42,12 @@ def test_context_never_crosses_documents(spark):
         (6, "Ada Vale", "Homegrown", "2026", "", "1250000"),
     ]
     assert all(r.season == "2025" and r.team == "ALPHA FC" for r in recs)
+    files = _files(spark, [a, b, "/intake/2024 Club Roster Profile C.pdf"])
+    empty = RR.empty_documents(R.select_documents(files), _pages(spark, rows), R.roster_records(_pages(spark, rows), files))
+    assert sorted(tuple(r) for r in empty.collect()) == [
+        (b, "2024 Club Roster Profile B.pdf", 2, 0),
+        ("/intake/2024 Club Roster Profile C.pdf", "2024 Club Roster Profile C.pdf", 0, 0),
+    ]
 
 
 def test_records_do_not_depend_on_partitioning(spark, sf_odd):
