@@ -32,14 +32,18 @@ def _fetches(spark: SparkSession, base_dir: str, with_table_tag: bool = False) -
     return f
 
 
-def _parsed(spark: SparkSession, base_dir: str, with_table_tag: bool = False) -> tuple[DataFrame, DataFrame]:
+def _parsed(
+    spark: SparkSession, base_dir: str, with_table_tag: bool = False, branches: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """(parsed distinct bodies, fetch_id -> body_key mapping).
 
-    The parse is materialised once, so queries that branch from it (tables
-    and glossary) never parse a page twice.
+    With ``branches`` the parse is materialised once, so queries that read it
+    twice (tables and glossary) never parse a page twice; single-use
+    queries pass ``branches=False`` and stream it straight through.
     """
     f = _fetches(spark, base_dir, with_table_tag)
-    return cut_lineage(PP.parse_bodies(f)), PP.fetch_keys(f)
+    parsed = PP.parse_bodies(f)
+    return (cut_lineage(parsed) if branches else parsed), PP.fetch_keys(f)
 
 
 def _fan_out(keys: DataFrame, per_body: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def stat_page_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, keys = _parsed(spark, base_dir)
+    parsed, keys = _parsed(spark, base_dir, branches=False)
     return _fan_out(keys, ST.explode_tables(ST.annotate(parsed)))
 
 
@@ -109,7 +113,7 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _selected(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed, keys = _parsed(spark, base_dir, with_table_tag=True)
+    parsed, keys = _parsed(spark, base_dir, with_table_tag=True, branches=False)
     return ST.selected_tables(parsed), keys
 
 
@@ -119,7 +123,7 @@ def stat_table_select(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed, keys = _parsed(spark, base_dir, with_table_tag=True)
+    parsed, keys = _parsed(spark, base_dir, with_table_tag=True, branches=False)
     return ST.cleaned_tables(parsed), keys
 
 
@@ -183,12 +187,12 @@ def unlabelled_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_text_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, keys = _parsed(spark, base_dir)
+    parsed, keys = _parsed(spark, base_dir, branches=False)
     return _fan_out(keys, parsed.select("body_key", "text"))
 
 
 def _pairs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed, keys = _parsed(spark, base_dir)
+    parsed, keys = _parsed(spark, base_dir, branches=False)
     return G.text_pairs(parsed), keys
 
 
@@ -213,12 +217,12 @@ def glossary_text_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tooltip_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, keys = _parsed(spark, base_dir)
+    parsed, keys = _parsed(spark, base_dir, branches=False)
     return _fan_out(keys, G.tooltips(parsed).select("body_key", "pos", "abbrev", "raw_label"))
 
 
 def tooltip_strip_markup(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, keys = _parsed(spark, base_dir)
+    parsed, keys = _parsed(spark, base_dir, branches=False)
     tips = G.tooltips(parsed).where(F.col("raw_label").isNotNull())
     return _fan_out(keys, tips)
 
