@@ -91,3 +91,15 @@ def test_latest_fetch_upserts_in_any_split(spark, sf_small, tmp_path):
     many.upsert(q.where((F.col("fetched_at") < cut1) & (F.col("fetched_at") >= cut2)))
     many.upsert(q.where(F.col("fetched_at") < cut2))
     assert normalized(many.read().collect()) == normalized(one.read().collect())
+
+
+def test_latest_fetch_counts_repeated_fetches_once(spark, sf_small, tmp_path):
+    q = H.qualifying_fetches(tables.stat_pages(spark, sf_small))
+    once = H.LatestFetchTable(spark, str(tmp_path / "once"))
+    once.upsert(q)
+    twice = H.LatestFetchTable(spark, str(tmp_path / "twice"))
+    twice.upsert(q.where(F.col("fetched_at") < "2025-01-01"), version=0, track_seen=True)
+    # The whole table again, overlapping the first delivery; then a replay of version 1.
+    twice.upsert(q, version=1, track_seen=True)
+    twice.upsert(q, version=1, track_seen=True)
+    assert normalized(twice.read().collect()) == normalized(once.read().collect())
