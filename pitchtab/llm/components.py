@@ -1,0 +1,37 @@
+"""Connected components of a graph kept as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitchtab.session import cut_lineage
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """One row (``node``, ``component``) per node with a link; component is its smallest node.
+
+    Each round hands every node's neighbours to the smallest one among them, first those above
+    the node and then all of them, until nothing changes (large-star, small-star). Path lengths
+    shrink geometrically, and the table never holds more rows than there are links.
+    Nodes are long or string; links to itself, repeated links and nulls change nothing.
+    """
+    current = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct()
+    current = cut_lineage(current)
+    before = None
+    while True:
+        both = current.select("u", "v").unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        # Neighbours above a node move to the smallest one around it.
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = cut_lineage(large)
+        # Then a node and its neighbours below move to the smallest of these.
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+        current = cut_lineage(small.where("u != v").distinct())
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+            )
+        before = state
