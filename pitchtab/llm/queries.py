@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtab.llm import near_duplicates, quality
+from pitchtab.llm import mixing, near_duplicates, quality
 
 #: Documents scoring below this are rejected.
 LEAST_QUALITY = 0.3
@@ -32,3 +32,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and name the group of near copies that it belongs to."""
     return near_duplicates.group_near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources at their target weights takes."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(documents).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
