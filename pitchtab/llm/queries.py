@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtab.llm import mixing, near_duplicates, quality
+from pitchtab.llm import byte_bpe, mixing, near_duplicates, order_minhash, quality, sharding
 
 #: Documents scoring below this are rejected.
 LEAST_QUALITY = 0.3
@@ -13,6 +15,10 @@ LEAST_QUALITY = 0.3
 HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
 
 
+SHARDS = 8
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -40,3 +46,57 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(documents).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents into shards at random; row counts differ by one at most."""
+    text = F.col("text")
+    documents = read(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+    )
+    return sharding.shuffle_into_shards(documents, SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as counts and digests.
+
+    ``tokenizer_dir`` holds the rank file; by default the folder that TOKENIZER_DIR names.
+    """
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    encoded = byte_bpe.encode_texts(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    return byte_bpe.decode_ids(encoded.drop("text"), ranks).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def edit_likeness(documents: DataFrame) -> DataFrame:
+    """Compare each document's fingerprint with those of an edited and of an unrelated text.
+
+    ``documents`` holds ``doc_id``, ``text``, ``edited`` and ``next_text``.
+    """
+    marked = documents.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        order_minhash.fingerprint(F.col("text")).alias("fingerprint"),
+        order_minhash.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        order_minhash.fingerprint(F.col("next_text")).alias("next_fingerprint"),
+    )
+    return marked.select(
+        *[c for c in marked.columns if c != "next_fingerprint"],
+        order_minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        order_minhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
