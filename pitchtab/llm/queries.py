@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtab.llm import byte_bpe, mixing, near_duplicates, order_minhash, quality, sharding
+from pitchtab.llm import byte_bpe, mixing, near_duplicates, order_minhash, personal_data, quality, sharding
+from pitchtab.llm.spans import count_kind, span_list
 
 #: Documents scoring below this are rejected.
 LEAST_QUALITY = 0.3
@@ -100,3 +101,18 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
         order_minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         order_minhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and where it stands."""
+    found = personal_data.find_personal_data(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("personal", lambda s: s["kind"] != personal_data.OTHER)
+    return found.select(
+        "doc_id",
+        *[
+            count_kind(F.col("personal"), kind).alias(f"n_{kind}")
+            for kind in personal_data.KINDS
+        ],
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("personal")).alias("spans"),
+    )
