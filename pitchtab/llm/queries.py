@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtab.llm import byte_bpe, mixing, near_duplicates, order_minhash, personal_data, quality, sharding
+from pitchtab.llm import byte_bpe, licenses, mixing, near_duplicates, order_minhash, personal_data, quality, sharding
 from pitchtab.llm.spans import count_kind, span_list
 
 #: Documents scoring below this are rejected.
@@ -116,3 +116,19 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("personal")).alias("spans"),
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes, and where its license phrases stand."""
+    found = licenses.find_licenses(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    named = F.array_sort(F.array_distinct("phrases.label"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.aggregate("phrases", F.lit(0).cast("long"), lambda n, p: n + p["n"]).alias("n_base"),
+        F.array_min("phrases.first").alias("first_word"),
+        F.array_max("phrases.last").alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, "notices")), ",").alias("labels"),
+        "score",
+    )
