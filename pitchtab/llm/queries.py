@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtab.llm import byte_bpe, licenses, mixing, near_duplicates, order_minhash, personal_data, quality, sharding
+from pitchtab.llm import byte_bpe, licenses, mixing, near_duplicates, order_minhash, personal_data, quality, secret_scan, sharding
 from pitchtab.llm.spans import count_kind, span_list
 
 #: Documents scoring below this are rejected.
@@ -132,3 +132,15 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(named, "notices")), ",").alias("labels"),
         "score",
     )
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind and where they stand."""
+    found = secret_scan.find_secrets(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    base = F.filter("secrets", lambda s: s["kind"] != secret_scan.LEARNED)
+    return found.select(
+        "doc_id",
+        *[count_kind(F.col("secrets"), kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("secrets")).alias("spans"),
+    )
