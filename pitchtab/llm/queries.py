@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtab.llm import byte_bpe, licenses, mixing, near_duplicates, order_minhash, personal_data, quality, secret_scan, sharding
+from pitchtab.llm import byte_bpe, licenses, mixing, near_duplicates, order_minhash, personal_data, quality, secret_scan, sharding, vector_search
 from pitchtab.llm.spans import count_kind, span_list
 
 #: Documents scoring below this are rejected.
@@ -144,3 +144,8 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest embeddings of every twentieth one, by inner product."""
+    return vector_search.search(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
