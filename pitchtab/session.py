@@ -9,6 +9,7 @@ the session and only fall back to a fresh folder of our own when it is unset
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,11 +36,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set one only if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Unset, a local session gets a folder of its own; on a cluster that is an error.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="pitchtab-")
         spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
