@@ -95,7 +95,7 @@ def plan_mix(
     )
     sizes = totals.select("source", "source_size", "n")
     targets = source_targets(sizes.select("source", "source_size"), weights, max_repeats)
-    ratio = F.col("target") / F.col("source_size")
+    ratio = F.col("target") / F.greatest(F.col("source_size"), F.lit(1))
     plan = cut_lineage(
         targets.withColumnRenamed("source", "s")
         .join(sizes.select("source", "n"), F.col("s").eqNullSafe(F.col("source")))
@@ -105,7 +105,7 @@ def plan_mix(
             "target",
             F.coalesce(F.floor(ratio + 1e-12), F.lit(0)).alias("repeats"),
             F.greatest(ratio - F.floor(ratio + 1e-12), F.lit(0.0)).alias("share"),
-            (F.col("source_size") / F.col("n")).alias("mean_size"),
+            (F.col("source_size") / F.greatest(F.col("n"), F.lit(1))).alias("mean_size"),
             F.greatest(F.ceil(F.col("n") / DOCUMENTS_PER_BIN), F.lit(1)).alias("bins"),
         )
     )
