@@ -180,6 +180,7 @@ class _PageReader(HTMLParser):
         self.open_ths: list[dict] = []
         self.silent = 0
         self.hidden = 0
+        self.in_text = False
         self.open_count: dict[str, int] = {}
 
     # -- element stack -------------------------------------------------------
@@ -205,6 +206,14 @@ class _PageReader(HTMLParser):
             if name == tag:
                 return
 
+    def _end(self, tag: str):
+        """An end tag closes its element, unless that holds the cell or table that is being read."""
+        if tag != "table":
+            walls = ("table",) if tag in _SECTION else ("table", "td", "th")
+            if self._inside_open({tag}, set(walls)) is None:
+                return
+        self._pop_to(tag)
+
     def _closed(self, name: str, table: _Table | None):
         if name == "th" and self.open_ths:
             self.open_ths.pop()
@@ -239,6 +248,7 @@ class _PageReader(HTMLParser):
 
     # -- parser callbacks ----------------------------------------------------
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         a = {k: (v if v is not None else "") for k, v in attrs} if attrs else {}
         hidden = "style" in a and _hidden(a)
         if tag in VOID:
@@ -253,7 +263,7 @@ class _PageReader(HTMLParser):
             while open_one is not None:
                 self._pop_to(open_one)
                 open_one = self._inside_open(closers, _TABLE_STOP)
-        elif tag == "p" and self._inside_open({"p"}, {"table", "td", "th", "div"}):
+        elif tag in ("p", "table") and self._inside_open({"p"}, {"table", "td", "th", "div"}):
             self._pop_to("p")
         if tag == "th":
             tip = {"parts": [], "data_tip": a.get("data-tip"), "aria": a.get("aria-label"), "inner": None}
@@ -285,16 +295,31 @@ class _PageReader(HTMLParser):
             self._pop_to(tag)
 
     def handle_endtag(self, tag):
-        if tag in VOID:
-            return
-        self._pop_to(tag)
+        self.in_text = False
+        if tag not in VOID:
+            self._end(tag)
+
+    def handle_comment(self, data):
+        self.in_text = False
+
+    def parse_marked_section(self, i, report=1):
+        """``<![...]>`` has no meaning in a page: it is skipped like a comment."""
+        return self.parse_bogus_comment(i, 0)
+
+    def _add_text(self, fragments: list[str], data: str):
+        """The parser may hand over one piece of text in parts; they make one fragment."""
+        if self.in_text and fragments:
+            fragments[-1] += data
+        else:
+            fragments.append(data)
 
     def handle_data(self, data):
         if self.silent:
             return
-        self.text.append(data)
+        self._add_text(self.text, data)
         for tip in self.open_ths:
-            tip["parts"].append(data)
+            self._add_text(tip["parts"], data)
+        self.in_text = True
         if self.hidden:
             return
         for t in self.open_tables:

@@ -21,11 +21,14 @@ from pitchtab.functions.csv_records import split_records
 # Archive file names: four-digit season, underscore, topic, ".csv".
 FILE_PATTERN = r"(?s)^([0-9]{4})_(.+)\.csv\z"
 # A numeric field, unchanged: optional sign, digits with an optional fraction, or a fraction.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 
 RECORDS = T.StructType(
     [
         T.StructField("path", T.StringType()),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("saved_at", T.TimestampNTZType()),
         T.StructField("line_no", T.IntegerType()),
         T.StructField("fields", T.ArrayType(T.StringType())),
         T.StructField("header", T.ArrayType(T.StringType())),
@@ -34,6 +37,9 @@ RECORDS = T.StructType(
 _RECORDS_ARROW = pa.schema(
     [
         pa.field("path", pa.string()),
+        pa.field("season", pa.int32()),
+        pa.field("topic", pa.string()),
+        pa.field("saved_at", pa.timestamp("us")),
         pa.field("line_no", pa.int32()),
         pa.field("fields", pa.list_(pa.string())),
         pa.field("header", pa.list_(pa.string())),
@@ -41,6 +47,10 @@ _RECORDS_ARROW = pa.schema(
 )
 
 
+#: What every record carries of its file.
+_OF_FILE = ["path", "season", "topic", "saved_at"]
+
+
 def archive_files(files: DataFrame) -> DataFrame:
     """Files named ``<season>_<topic>.csv``, with season and topic from the name."""
     return files.where(F.col("file_name").rlike(FILE_PATTERN)).select(
@@ -55,14 +65,16 @@ def archive_files(files: DataFrame) -> DataFrame:
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = {"path": [], "line_no": [], "fields": [], "header": []}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        out = {name: [] for name in _RECORDS_ARROW.names}
+        files = batch.select(_OF_FILE).to_pylist()
+        for file, content in zip(files, batch.column("content").to_pylist(), strict=True):
             records = split_records(content or "")
             if not records:
                 continue
             header = records[0]
             for i, rec in enumerate(records[1:], start=1):
-                out["path"].append(path)
+                for name, value in file.items():
+                    out[name].append(value)
                 out["line_no"].append(i)
                 out["fields"].append(rec)
                 out["header"].append(header)
@@ -74,9 +86,7 @@ def records(named: DataFrame) -> DataFrame:
 
     Fields are raw text ('' for an empty field).
     """
-    meta = named.select("path", "season", "topic", "saved_at")
-    split = named.select("path", "content").mapInArrow(_split, RECORDS)
-    return split.join(meta, "path", "inner")
+    return named.select(*_OF_FILE, "content").mapInArrow(_split, RECORDS)
 
 
 def long_table(recs: DataFrame) -> DataFrame:

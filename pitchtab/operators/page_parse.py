@@ -10,18 +10,15 @@ joined back to fetches by key only where a per-fetch answer is needed.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchtab.functions.html_doc import read_page
 
-log = logging.getLogger(__name__)
-
 TABLE = T.StructType(
     [
         T.StructField("n_header_rows", T.IntegerType()),
@@ -98,14 +95,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keys = batch.column("body_key").to_pylist()
         htmls = batch.column("html").to_pylist()
         for key, html in zip(keys, htmls):
-            try:
-                page = read_page(html)
-            except Exception as exc:
-                # One unreadable page must not fail the job: it yields no
-                # text, tables or tooltips and is reported by the quarantine list.
-                log.warning("page body could not be read: %s", exc)
-                page = {"text": None, "tables": [], "tips": []}
-            out.append({"body_key": key, **page})
+            out.append({"body_key": key, **read_page(html)})
             if len(out) >= _BATCH:
                 yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
                 out = []
@@ -113,15 +103,13 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
 
 
-def parse_partitions(df: DataFrame) -> int:
-    """Tasks for the Python pass: four per core, and more for big inputs.
+def parse_partitions(spark: SparkSession) -> int:
+    """Tasks for the Python pass: as many as a shuffle has, and at least four per core.
 
     The count is explicit so adaptive execution does not merge the parse
     into a few tasks because its input rows look small to the shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return max(4 * cores, 4 * df.rdd.getNumPartitions())
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def parse_bodies(fetches: DataFrame) -> DataFrame:
@@ -135,7 +123,7 @@ def parse_bodies(fetches: DataFrame) -> DataFrame:
     parse.
     """
     bodies = fetches.select("body_key", "html")
-    n = parse_partitions(bodies)
+    n = parse_partitions(bodies.sparkSession)
     distinct = bodies.dropDuplicates(["body_key"]).repartition(n, "body_key")
     return distinct.mapInArrow(_read_batches, PARSED)
 

@@ -27,17 +27,17 @@ from pitchtab.operators import page_history as H
 from pitchtab.operators import roster as R
 from pitchtab.plans import stats_job
 from pitchtab.sources import tables
+from pitchtab.sources.store import is_folder
 from pitchtab.streaming.progress import BatchLog, new_attempt
 
 
 def file_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stored input table read as a stream of its files, with its declared schema."""
-    return (
-        spark.readStream.schema(tables.SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base_dir)
-    )
+    """A stored input table, one file or a folder of part files, read as a stream with its declared schema."""
+    stream = spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    table = f"{base_dir}/{name}.parquet"
+    if is_folder(spark, table):
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:

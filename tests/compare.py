@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import pyarrow.parquet as pq
 
 
 def _norm(v):
@@ -30,3 +31,8 @@ def duckdb_rows(base_dir, sql, names):
     for n in names:
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{base_dir}/{n}.parquet')")
     return con.execute(sql).fetchall()
+
+
+def table_rows(base_dir, name):
+    """Rows of a stored table as dicts."""
+    return pq.read_table(f"{base_dir}/{name}.parquet").to_pylist()

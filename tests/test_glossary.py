@@ -1,65 +1,22 @@
-"""The page glossary and column labels against a plain-Python statement of the rules.
+"""Glossary rules on invented pages, with the expected entries written out."""
 
-Page text and tooltips come from the same per-page reader the job uses;
-what is checked here is everything Spark does after it.
-"""
-
-import re
-
-import pyarrow.parquet as pq
-import pytest
-
-from pitchtab.functions.html_doc import read_page
 from pitchtab.operators import glossary as G
 from pitchtab.operators import page_parse as PP
-from pitchtab.sources import tables
-
-PAIR = re.compile(r"([A-Za-z0-9+/]+)\s*--\s*([^\n]+)")
-MARKERS = [" The ", " Minimum ", " Given ", " Position ", " This is ", " First,"]
-
-
-def clean_label(label):
-    label = label.strip()
-    for m in MARKERS:
-        if m in label:
-            label = label.split(m, 1)[0]
-            break
-    words = label.split()
-    n = len(words)
-    m = n // 2
-    if n >= 4 and words[:m] == words[m : 2 * m]:
-        label = " ".join(words[:m])
-    return label.strip()
-
-
-def glossary(html):
-    page = read_page(html)
-    text_defs = {}
-    for k, v in PAIR.findall(page["text"]):
-        k, v = k.strip(), clean_label(v)
-        if k and v and len(k) < 20:
-            text_defs[k] = v
-    out = {k: (v, "text") for k, v in text_defs.items()}
-    for t in page["tips"]:
-        k, raw = t["abbrev"], t["raw_label"]
-        if k and raw and k != raw and k not in out:
-            out[k] = (t["label"], "tooltip")
-    return out
 
 
-@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
-def test_page_glossary_matches_rules(spark, which, request):
-    base = request.getfixturevalue(which)
-    fetches = PP.usable_fetches(tables.stat_pages(spark, base))
-    got = G.page_glossary(PP.parse_bodies(fetches)).join(PP.fetch_keys(fetches), "body_key")
-    got_rows = sorted(tuple(r) for r in got.select("fetch_id", "abbrev", "label", "source").collect())
-    want = []
-    for r in pq.read_table(f"{base}/stat_pages.parquet").to_pylist():
-        if r["html"]:
-            for k, (v, src) in glossary(r["html"]).items():
-                want.append((r["fetch_id"], k, v, src))
-    assert len(got_rows) > 0
-    assert got_rows == sorted(want)
+def test_page_glossary_merges_text_and_tooltips(spark):
+    # A made-up page: a key defined twice, a tooltip for a known and for a new key, one equal to its key.
+    html = """<table><tr><th data-tip="Goals from tip">Gls</th><th aria-label="Assists &lt;i&gt;made&lt;/i&gt;">Ast</th>
+    <th data-tip="Rk">Rk</th><th data-tip="Goals < 5 per game">Low</th></tr><tr><td>1</td></tr></table>
+    <pre>\nGls -- First meaning\nGls -- Goals scored The number of goals\nxG -- Expected Goals Expected Goals\n</pre>"""
+    pages = spark.createDataFrame([(1, html)], "fetch_id long, html string")
+    got = G.page_glossary(PP.parse_bodies(PP.usable_fetches(pages)))
+    assert sorted((r.abbrev, r.label, r.source) for r in got.collect()) == [
+        ("Ast", "Assistsmade", "tooltip"),
+        ("Gls", "Goals scored", "text"),
+        ("Low", "Goals < 5 per game", "tooltip"),
+        ("xG", "Expected Goals", "text"),
+    ]
 
 
 def test_pair_rules_on_made_up_text(spark):

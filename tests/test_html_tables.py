@@ -98,3 +98,11 @@ def test_spans_are_clamped_to_html_limits():
     # Made-up markup with an absurd colspan.
     page = read_page('<table><tr><th colspan="999999999">A</th></tr><tr><td>1</td></tr></table>')
     assert page["tables"][0]["n_cols"] == 1000
+
+
+def test_broken_markup_keeps_tables_whole():
+    # Made-up broken markup: stray end tags in a cell, an unclosed hidden paragraph, an unknown section.
+    html = "<div><p style='display:none'>x<table><tr><td>a</div></p></span></td><td>b</td></tr><![foo[x]]><tr><td>c</td></tr></table></div>"
+    (table,) = read_page(html)["tables"]
+    assert table["rows"] == [["a", "b"], ["c", None]]
+    assert tooltip_label("<b>Goals < 5</b> per game") == "Goals < 5per game"

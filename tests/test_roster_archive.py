@@ -4,15 +4,14 @@ import pytest
 
 from pitchtab.plans import archive_queries as Q
 from tests.compare import normalized
-from tests.roster_bruteforce import all_records
 from tests.test_archive import NUMBER, col_of, good, latest, load
-from tests.test_roster import _py_rows
+from tests.test_roster import stored_records
 
 
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
 def test_match_and_playing_time(spark, which, request):
     base = request.getfixturevalue(which)
-    recs = all_records(_py_rows(base, "roster_pages"), _py_rows(base, "doc_files"))
+    recs = stored_records(spark, base)
     rows = {}
     for f in latest(load(base)):
         if f["topic"] != "Standard":

@@ -1,4 +1,4 @@
-"""Roster summaries against plain-Python counts over the brute-force records."""
+"""Roster summaries against plain-Python counts over the stored records."""
 
 from collections import Counter
 
@@ -6,17 +6,17 @@ import pytest
 
 from pitchtab.plans import roster_queries as Q
 from tests.compare import normalized
-from tests.roster_bruteforce import all_records
-from tests.test_roster import _py_rows
+from tests.compare import table_rows
+from tests.test_roster import stored_records
 
 F = ["doc_id", "page_no", "table_idx", "row_idx", "season", "team", "name", "roster_designation",
      "current_status", "contract_thru", "option_years", "category", "roster_model", "team_gam_2025"]
 
 
 @pytest.fixture(params=["sf_small", "sf_odd"])
-def case(request):
+def case(spark, request):
     base = request.getfixturevalue(request.param)
-    recs = [dict(zip(F, r)) for r in all_records(_py_rows(base, "roster_pages"), _py_rows(base, "doc_files"))]
+    recs = [dict(zip(F, r)) for r in stored_records(spark, base)]
     return base, recs
 
 
@@ -80,7 +80,7 @@ def test_preview_duplicates_and_changes(spark, case):
 
 def test_season_overwrite_keeps_newest_document(spark, case):
     base, recs = case
-    files = {f["path"]: f["modified_at"] for f in _py_rows(base, "doc_files")}
+    files = {f["path"]: f["modified_at"] for f in table_rows(base, "doc_files")}
     best = {}
     for d in {r["doc_id"] for r in recs}:
         season = next(r["season"] for r in recs if r["doc_id"] == d)
