@@ -39,6 +39,16 @@ def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(ranks: bytes) -> list[bytes]:
+    """The bytes of each token, by id; far smaller than an encoding."""
+    lines = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.splitlines()))
+    table = [b""] * (lines[-1][0] + 1 if lines else 0)
+    for rank, token in lines:
+        table[rank] = token
+    return table
+
+
 def token_ids(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Ids of each text as little-endian unsigned 32-bit integers; none for null or empty text."""
 
@@ -52,14 +62,14 @@ def token_ids(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Colum
     return encode(text)
 
 
-def decoded_bytes(ids: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+def decoded_bytes(ids: Column, ranks: bytes) -> Column:
     """The bytes that packed ids stand for, token after token."""
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = encoding(ranks, pattern)
+        table = token_bytes(ranks)
         for packed in batches:
-            yield pa.array((codec.decode_bytes(np.frombuffer(p.as_py() or b"", "<u4").tolist()) for p in packed), pa.binary())
+            yield pa.array((b"".join(map(table.__getitem__, np.frombuffer(p.as_py() or b"", "<u4"))) for p in packed), pa.binary())
 
     return decode(ids)
 
@@ -150,8 +160,6 @@ def encode_texts(
     return short.unionByName(long.join(ids, "__key").select(*own, ids_col))
 
 
-def decode_ids(
-    df: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col: str = "decoded", pattern: str = SPLIT_PATTERN
-) -> DataFrame:
+def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """``df`` with ``bytes_col``: the UTF-8 bytes of the text that ``ids_col`` was encoded from."""
-    return df.withColumn(bytes_col, decoded_bytes(F.col(ids_col), ranks, pattern))
+    return df.withColumn(bytes_col, decoded_bytes(F.col(ids_col), ranks))
