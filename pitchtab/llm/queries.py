@@ -13,7 +13,7 @@ from pitchtab.llm.spans import count_kind, span_list
 #: Documents scoring below this are rejected.
 LEAST_QUALITY = 0.3
 #: One document in five is never learned from, so that the scores can be judged on it.
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+HELD_OUT = "pmod(crc32(cast(doc_id AS string)), 5) = 0"
 
 
 SHARDS = 8
@@ -27,10 +27,10 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's text by its likeness to texts labelled good and bad."""
     documents = read(spark, tables_dir, "documents")
-    model = quality.fit_quality(documents, read(spark, tables_dir, "labels").where(~HELD_OUT))
+    model = quality.fit_quality(documents, read(spark, tables_dir, "labels").where(f"NOT ({HELD_OUT})"))
     return quality.score_quality(documents.select("doc_id", "text"), model).select(
         "doc_id",
-        HELD_OUT.alias("held_out"),
+        F.expr(HELD_OUT).alias("held_out"),
         "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
     )
