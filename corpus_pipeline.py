@@ -18,7 +18,7 @@ from pitchtab.session import run_dir
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that compress like the texts labelled bad."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~HELD_OUT)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(f"NOT ({HELD_OUT})")
     scored = quality.score_quality(docs, quality.fit_quality(docs, labels), score_col="__score")
     return scored.where(F.col("__score") >= LEAST_QUALITY).select(docs.columns)
 
