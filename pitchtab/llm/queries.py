@@ -17,6 +17,8 @@ HELD_OUT = "pmod(crc32(cast(doc_id AS string)), 5) = 0"
 
 
 SHARDS = 8
+#: Bytes of text sent to a Python worker at a time, where two workers run per task.
+TEXT_BATCH = 4 * 1024 * 1024
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -72,7 +74,9 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """Token ids of every document and the text they decode to, as counts and digests.
 
     ``tokenizer_dir`` holds the rank file; by default the folder that TOKENIZER_DIR names.
+    Sets the session's Arrow batches to ``TEXT_BATCH`` bytes, as encoding and decoding hold batches at once.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH)
     ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     encoded = byte_bpe.encode_texts(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
     return byte_bpe.decode_ids(encoded.drop("text"), ranks).select(
