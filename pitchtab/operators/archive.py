@@ -147,9 +147,9 @@ def latest_versions(named: DataFrame) -> DataFrame:
     ).select("season", "topic", F.col("latest.path").alias("path"), F.col("latest.saved_at").alias("saved_at"), "n_versions")
 
 
-def on_latest(good: DataFrame, named: DataFrame) -> DataFrame:
-    """Records of the latest file of each (season, topic) only."""
-    return good.join(latest_versions(named).select("path"), "path", "left_semi")
+def only_latest(named: DataFrame) -> DataFrame:
+    """The latest file of each (season, topic), chosen before any text is split."""
+    return named.join(latest_versions(named).select("path"), "path", "left_semi")
 
 
 def _first_index(header: Column, pred) -> Column:

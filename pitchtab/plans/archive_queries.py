@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtab.operators import archive as A
+from pitchtab.operators import player_seasons as PS
 from pitchtab.plans import roster_queries
+from pitchtab.session import run_dir
 from pitchtab.sources import tables
 
 
@@ -18,23 +20,22 @@ def _named(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.archive_files(tables.archive_files(spark, base_dir))
 
 
-def _records(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    named = _named(spark, base_dir)
-    return A.records(named), named
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.records(_named(spark, base_dir))
 
 
 def stats_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs, _ = _records(spark, base_dir)
+    recs = _records(spark, base_dir)
     return A.long_table(recs)
 
 
 def archive_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs, _ = _records(spark, base_dir)
+    recs = _records(spark, base_dir)
     return A.bad_lines(recs)
 
 
 def archive_typed_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs, _ = _records(spark, base_dir)
+    recs = _records(spark, base_dir)
     return A.typed_cells(A.good_records(recs)).select(
         "path", "line_no", "col_idx", "column_name", "value_double"
     )
@@ -44,9 +45,12 @@ def archive_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.latest_versions(_named(spark, base_dir))
 
 
-def _latest_good(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs, named = _records(spark, base_dir)
-    return A.on_latest(A.good_records(recs), named)
+def _latest_good(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """Good records of the latest files, of one ``topic`` if given."""
+    named = _named(spark, base_dir)
+    if topic is not None:
+        named = named.where(F.col("topic") == topic)
+    return A.good_records(A.records(A.only_latest(named)))
 
 
 def archive_multi_club_players(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,24 +65,35 @@ def archive_numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.numeric_profile(_latest_good(spark, base_dir))
 
 
+def player_season_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every topic's statistics of a season in one row per player and club.
+
+    Also writes one wide table per season, with a column per topic and statistic, under a fresh run folder."""
+    out_dir = run_dir(spark, "player-seasons")
+    PS.player_records(_latest_good(spark, base_dir)).write.parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    PS.write_wide_tables(records, f"{out_dir}/wide")
+    return PS.player_seasons(records)
+
+
 def archive_minutes_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.minutes_leaders(_latest_good(spark, base_dir))
 
 
 def archive_player_count_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs, _ = _records(spark, base_dir)
+    recs = _records(spark, base_dir)
     return A.player_count_approx(A.good_records(recs))
 
 
 def archive_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs, _ = _records(spark, base_dir)
+    recs = _records(spark, base_dir)
     return A.value_quantiles(A.typed_cells(A.good_records(recs)))
 
 
 def _matched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roster records with their same-season standard-archive matches."""
     records = roster_queries.records(spark, base_dir)
-    by_player = A.standard_by_player(_latest_good(spark, base_dir))
+    by_player = A.standard_by_player(_latest_good(spark, base_dir, "Standard"))
     return records.join(by_player, ["season", "name"], "left")
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from pitchtab.operators import roster as R
 from pitchtab.operators import roster_reports as RR
+from pitchtab.operators.roster_history import player_history
 from pitchtab.plans import roster_job
-from pitchtab.session import run_dir
+from pitchtab.session import cut_lineage, run_dir
 from pitchtab.sources import sinks, tables
 
 
@@ -158,20 +159,32 @@ def roster_empty_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roster_season_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per season, keep only the newest document's records; replaces only that
-    season's partition of the output folder."""
+    """Per season, keep only the newest document's records.
+
+    The document modified last arrives after all others and replaces only its season's partition."""
     files = _files(spark, base_dir)
-    recs = R.roster_records(_pages(spark, base_dir), files)
+    recs = cut_lineage(R.roster_records(_pages(spark, base_dir), files))
     docs = R.select_documents(files)
-    winners = RR.latest_per_season(recs, docs)
     out = run_dir(spark, "roster-latest")
-    sinks.write_partitioned_csv(roster_job.season_output(winners), out, "season", replace_partitions=True)
+    newest = F.lit(docs.agg(F.max("modified_at")).first()[0])
+    earlier = RR.latest_per_season(recs, docs.where(F.col("modified_at") < newest))
+    sinks.write_partitioned_csv(roster_job.season_output(earlier), out, "season", replace_partitions=True)
+    winners = RR.latest_per_season(recs, docs)
+    arrived = winners.join(docs.where(F.col("modified_at") == newest).select("doc_id"), "doc_id", "left_semi")
+    sinks.write_partitioned_csv(roster_job.season_output(arrived), out, "season", replace_partitions=True)
     return winners.select(
         "season", "doc_id", "page_no", "table_idx", "row_idx",
         *[c for c in R.RECORD_FIELDS],
     )
 
 
+def roster_player_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From when to when each player's designation, status and contract held."""
+    files = _files(spark, base_dir)
+    recs = cut_lineage(R.roster_records(_pages(spark, base_dir), files))
+    return player_history(recs, R.select_documents(files))
+
+
 # --- summaries ------------------------------------------------------------------------
 
 

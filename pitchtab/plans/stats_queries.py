@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pitchtab.operators import glossary as G
 from pitchtab.operators import page_history as H
 from pitchtab.operators import page_parse as PP
+from pitchtab.operators import refetch_changes as RC
 from pitchtab.operators import stat_tables as ST
 from pitchtab.operators import stats_extract as SE
+from pitchtab.operators.squad_sums import squad_sums
 from pitchtab.plans import stats_job
 from pitchtab.session import cut_lineage, run_dir
 from pitchtab.sources import tables
@@ -292,6 +294,28 @@ def stats_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats_job.run_from_tables(spark, base_dir, run_dir(spark, "stats-csv")).exported
 
 
+def stats_archive_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turn the newest usable fetch of each season and topic into that season's archive file."""
+    return stats_job.publish_archive(_pages(spark, base_dir), run_dir(spark, "archive"))
+
+
+def stats_refetch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players whose statistics were added, removed or revised from one fetch of a page to the next."""
+    fetches = _fetches(spark, base_dir, with_table_tag=True)
+    cleaned = ST.cleaned_tables(PP.parse_bodies(fetches)).where(F.size("norm_rows") > 0)
+    cleaned = cut_lineage(cleaned.select("body_key", "names", "player_idx", "norm_rows"))
+    with_rows = fetches.select("url", "fetch_id", "fetched_at", "body_key").join(
+        cleaned.select("body_key"), "body_key", "left_semi"
+    )
+    return RC.changed_rows(H.with_previous_fetch(with_rows), RC.known_rows(cleaned))
+
+
+def stats_team_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players' statistics summed by squad, beside the squad table of the same page."""
+    fetches = PP.usable_fetches(tables.squad_pages(spark, base_dir)).where(F.lower("html").contains("<table"))
+    return _fan_out(PP.fetch_keys(fetches), squad_sums(cut_lineage(PP.parse_bodies(fetches))))
+
+
 def stats_rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats_job.run_from_tables(spark, base_dir, None).rejected
 

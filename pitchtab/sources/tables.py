@@ -1,4 +1,4 @@
-"""Readers for the four stored inputs, each checked against its declared schema.
+"""Readers for the stored inputs, each checked against its declared schema.
 
 A reader compares the file's schema (from Parquet footers, no data read)
 with the declaration and fails on any missing column or type change, so a
@@ -55,6 +55,7 @@ ARCHIVE_FILES = T.StructType(
 
 SCHEMAS = {
     "stat_pages": STAT_PAGES,
+    "squad_pages": STAT_PAGES,
     "roster_pages": ROSTER_PAGES,
     "doc_files": DOC_FILES,
     "archive_files": ARCHIVE_FILES,
@@ -101,6 +102,11 @@ def stat_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "stat_pages")
 
 
+def squad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetches of pages that print a squad table beside the player table."""
+    return read_table(spark, base_dir, "squad_pages")
+
+
 def roster_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "roster_pages")
 
