@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from pitchtab.operators import archive as A
 from pitchtab.operators import player_seasons as PS
+from pitchtab.operators.player_match import resolve_players
 from pitchtab.plans import roster_queries
-from pitchtab.session import run_dir
+from pitchtab.session import cut_lineage, run_dir
 from pitchtab.sources import tables
 
 
@@ -106,6 +107,14 @@ def roster_stats_match(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def roster_player_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each roster record's player in the archive, found by club and by nearly equal name."""
+    records = cut_lineage(roster_queries.records(spark, base_dir)).select(
+        "doc_id", "page_no", "table_idx", "row_idx", "season", "team", "name"
+    )
+    return resolve_players(records, A.with_roles(_latest_good(spark, base_dir)))
+
+
 def category_playing_time(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _matched(spark, base_dir)
     return m.groupBy("season", "category").agg(
