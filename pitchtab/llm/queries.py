@@ -53,16 +53,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal all documents into shards at random; row counts differ by one at most."""
-    text = F.col("text")
-    documents = read(spark, tables_dir, "documents").select(
-        "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
-    )
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
     return sharding.shuffle_into_shards(documents, SHARDS).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

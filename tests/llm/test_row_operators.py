@@ -1,9 +1,11 @@
 """Mixing, sharding and vector search on small made-up rows."""
 
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitchtab.llm import mixing, sharding, vector_search
+from pitchtab.llm import mixing, queries, sharding, vector_search
 
 
 def test_mix_meets_targets(spark):
@@ -35,6 +37,17 @@ def test_shards_are_exact(spark):
     assert sharding.shuffle_into_shards(spark.createDataFrame([], "id long"), 4).count() == 0
 
 
+def test_whole_documents_are_dealt_into_shards(spark, tmp_path, monkeypatch):
+    texts = [None, "", "é𝄞", *(f"text {i}" for i in range(40))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, shuffle = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda df, shards: dealt.append(shuffle(df, shards)) or dealt[-1])
+    rows = queries.document_shards(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in dealt[0].collect()} == dict(enumerate(texts))
+    data = [(t or "").encode() for t in texts]
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(d) + 1, zlib.crc32(d)) for i, d in enumerate(data)}
+
+
 def test_hypergeometric_draws():
     rng = np.random.default_rng(0)
     draws = [sharding.draw_hypergeometric(rng, 30, 70, 20) for _ in range(4000)]
