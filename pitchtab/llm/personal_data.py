@@ -1,10 +1,12 @@
 """Personal data in whole texts, found by labelers that vote and are weighed against each other.
 
-Patterns propose candidates: e-mail and IP addresses, card numbers, phone numbers and other long
-numbers. Labelers then vote on each: its format, lists of known prefixes and endings (gazetteers), the
+Patterns propose candidates: e-mail and IP addresses, card numbers and phone numbers; other numbers such
+as national phone and social security numbers; and names, where a given name or the words before them
+hint at one. Labelers then vote on each: its format, lists of known prefixes and endings (gazetteers), the
 words before it, and its company in the document. Nobody labels anything by hand: expectation
 maximisation estimates from all votes how reliable each labeler is, and its verdicts train the
-classifier that decides about candidates that fail their format's check. Those that pass always count.
+classifier that decides about numbers, names and candidates that fail their format's check. The
+addresses, cards and international phone numbers that pass always count.
 Everything on the data runs as built-in functions; the driver sees counts of vote patterns only.
 """
 
@@ -20,8 +22,11 @@ from pyspark.sql import functions as F
 from pitchtab.llm.spans import match_spans, replace_spans
 
 KINDS = ("email", "ip", "card", "phone")
-#: What candidates are called that fail their format's check but are judged personal.
+#: What candidates are called that fail their format's check but are judged personal, and other numbers.
 OTHER = "number"
+NAME = "name"
+#: Kinds that the classifier alone decides about.
+JUDGED = (OTHER, NAME)
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 #: Each starts where a run of its characters starts or the last match ended, so long runs are read once.
@@ -34,10 +39,43 @@ PATTERNS = {
 #: A text without this can't hold a match.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
+GIVEN_NAMES = (
+    "James John Robert Michael William David Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony Mark Steven Paul Andrew "
+    "Joshua Kenneth Kevin Brian George Edward Ronald Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin "
+    "Scott Brandon Benjamin Samuel Gregory Patrick Alexander Jack Dennis Peter Henry Adam Simon Martin Oliver Harry Mary Patricia "
+    "Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna Michelle "
+    "Carol Amanda Melissa Deborah Stephanie Rebecca Laura Helen Sharon Cynthia Kathleen Amy Angela Anna Ruth Emma Nicole Samantha "
+    "Katherine Christine Rachel Julia Maria Olivia Alice Jane Hans Klaus Jürgen Wolfgang Stefan Andreas Matthias Sabine Ursula Monika "
+    "Petra Heike Jean Pierre Michel Philippe François Jacques Nicolas Marie Nathalie Isabelle Sophie Camille José Juan Carlos Luis "
+    "Miguel Javier Antonio Manuel Francisco Pedro Carmen Ana Lucía Isabel Elena Giovanni Marco Giulia Ahmed Mohammed Muhammad Fatima "
+    "Ali Omar Wei Priya Raj Ivan Olga Dmitri Natasha Yuki Hiroshi"
+).split()
+_TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora|Sr|Sra)\.?"
+_INTRODUCTIONS = r"(?:[Nn]ame(?:\x20is|:|d)|I\x20am|I'm|Dear|[Ss]igned(?:\x20by|,|:)|[Pp]atient:?|[Hh]eiße|[Ss]incerely,|m'appelle|[Mm]e\x20llamo)"
+_NAME_HINT = rf"(?<![\p{{L}}\p{{N}}_])(?:{_TITLES}|{_INTRODUCTIONS})\x20"
+_NAME_WORD = r"\p{Lu}[\p{L}'’-]++"
+#: A group of digits that isn't part of a word or an address.
+_GROUP = r"[0-9]++(?![A-Za-z_@])"
+PATTERNS |= {
+    # International phone numbers are matched to be passed over.
+    OTHER: rf"{PATTERNS['phone']}|(?<![0-9A-Za-z_@+.-])\(?{_GROUP}(?:(?:\)?[\x20.-]|\)\x20?)\(?{_GROUP})*+",
+    NAME: rf"(?<![\p{{L}}\p{{N}}_@.-])(?=\p{{Lu}})(?:(?=(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}})|(?<={_NAME_HINT}))"
+    rf"{_NAME_WORD}(?:\x20(?:\p{{Lu}}\.\x20)?{_NAME_WORD}){{0,2}}+",
+}
+
+#: Groupings of phone numbers in use inside countries, of social security numbers, and card numbers in a row.
+NUMBER_SHAPES = (
+    r"^(?:(?:1[\x20.-])?\(?[2-9][0-9]{2}\)?[\x20.-]?[2-9][0-9]{2}[\x20.-][0-9]{4}|[2-9][0-9]{2}-[0-9]{4}"
+    r"|\(?0[1-9][0-9]{0,4}\)?[\x20-][0-9]{3,8}(?:[\x20-][0-9]{2,5}){0,2}|0[1-9](?:[\x20.-][0-9]{2}){4}"
+    r"|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{13,19}(?:[\x20-][0-9]{13,19})++)$"
+)
+#: Area codes, trunk prefixes, areas of social security numbers and first digits of cards that are given out.
+NUMBER_STARTS = r"^(?:(?:1[\x20.-])?\(?[2-9][0-8][0-9](?![0-9]{1,4}(?:[^0-9]|$))|\(?0[1-9]|(?!000|666)[0-8][0-9]{2}-[0-9]{2}-|[2-6][0-9]{12})"
+
 MAIL_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "de", "fr", "es", "uk", "eu", "it", "nl", "ch", "at", "io")
 CALLING_CODES = r"^\+(?:1|7|20|27|3[0-69]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])"
 RESERVED_NETWORKS = r"^(?:0|10|127|22[4-9]|2[3-5][0-9])\."
-PERSONAL_WORDS = r"(?i)\b(?:e-?mail|mail|contact|call|phone|tel|mobile|fax|card|visa|account|iban|customer|address|from|user|name)\b[^\n]*$"
+PERSONAL_WORDS = r"(?i)\b(?:e-?mail|mail|contact|call|phone|tel|mobile|fax|cell|ssn|social\x20security|passport|card|visa|account|iban|customer|address|from|user|name)\b[^\n]*$"
 IMPERSONAL_WORDS = r"(?i)\b(?:version|release|build|isbn|issn|doi|serial|part|order|id|hash|page|figure|table|total)\b[^\n]*$"
 
 
@@ -56,8 +94,21 @@ def _passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _format(kind: str, value: Column) -> Column:
+    """The format's vote."""
+    if kind == OTHER:
+        return F.when(value.rlike(NUMBER_SHAPES), 1).when(value.rlike("^[0-9]{7,12}$"), -1).otherwise(0)
+    if kind == NAME:
+        return F.when(value.contains(" "), 1).otherwise(-1)
+    return _passes(kind, value).cast("int")
+
+
 def _known(kind: str, value: Column) -> Column:
     """The gazetteers' vote: 1 for known, 0 for unknown or reserved."""
+    if kind == OTHER:
+        return value.rlike(NUMBER_STARTS).cast("int")
+    if kind == NAME:
+        return F.when(value.rlike(rf"^(?:{'|'.join(GIVEN_NAMES)})(?:\x20|$)"), 1).otherwise(-1)
     if kind == "email":
         return F.lower(F.substring_index(value, ".", -1)).isin(*MAIL_ENDINGS).cast("int")
     if kind == "ip":
@@ -76,11 +127,13 @@ def _as_candidate(kind: str) -> Callable[[Column], Column]:
             F.lit(kind).alias("kind"),
             s["start"].alias("start"),
             s["end"].alias("end"),
-            _passes(kind, s["value"]).alias("passes"),
+            (F.lit(False) if kind in JUDGED else _passes(kind, s["value"])).alias("passes"),
+            _format(kind, s["value"]).alias("format"),
             _known(kind, s["value"]).alias("known"),
-            F.when(s["before"].rlike(PERSONAL_WORDS), 1).when(s["before"].rlike(IMPERSONAL_WORDS), 0).otherwise(-1).alias("context"),
+            F.when(s["before"].rlike(rf"{_NAME_HINT}$" if kind == NAME else PERSONAL_WORDS), 1).when(s["before"].rlike(IMPERSONAL_WORDS), 0).otherwise(-1).alias("context"),
             F.least(F.length(_digits(s["value"])), F.lit(20)).alias("digits"),
             s["value"].rlike("[ (-]").alias("grouped"),
+            (_format(kind, s["value"]) if kind in JUDGED else F.lit(-1)).alias("shape"),
         )
 
     return candidate
@@ -92,11 +145,19 @@ def candidates(text: Column) -> Column:
     A vote is 1 (personal), 0 (not) or -1 (no opinion).
     """
     found = []
-    for kind in KINDS:
+    for kind in (*KINDS, *JUDGED):
         spans = match_spans(text, PATTERNS[kind])
         if kind == "card":
             spans = F.filter(spans, lambda s: F.length(_digits(s["value"])).between(13, 19))
-        spans = F.when(text.contains(NEEDED[kind]), spans) if NEEDED[kind] else spans
+        if kind == OTHER:
+            # Those of 13 to 19 digits are card numbers or fail that check; addresses have their own kind.
+            spans = F.filter(
+                spans,
+                lambda s: (F.length(_digits(s["value"])) >= 7)
+                & ~F.length(_digits(s["value"])).between(13, 19)
+                & ~s["value"].rlike(r"^\+|\.[0-9]{1,3}\.[0-9]{1,3}\."),
+            )
+        spans = F.when(text.contains(NEEDED[kind]), spans) if NEEDED.get(kind) else spans
         found.append(F.transform(F.coalesce(spans, F.array()), _as_candidate(kind)))
     return F.concat(*found)
 
@@ -110,7 +171,7 @@ class SpanClassifier:
     reliability: dict[str, tuple[float, float]]
 
 
-FEATURES = ("kind", "known", "context", "company", "digits", "grouped")
+FEATURES = ("kind", "known", "context", "company", "digits", "grouped", "shape")
 
 
 def estimate_labels(patterns: list[tuple[Row, int]], rounds: int = 50) -> tuple[list[float], dict[str, tuple[float, float]]]:
@@ -155,7 +216,7 @@ def fit_classifier(df: DataFrame, found_col: str = "found") -> SpanClassifier:
     keys = [*FEATURES, "format"]
     counted = (
         df.select(F.explode(_with_company(F.col(found_col))).alias("c"))
-        .select(*[F.col(f"c.{f}").cast("string" if f in ("kind", "grouped") else "int").alias(f) for f in FEATURES], F.col("c.passes").cast("int").alias("format"))
+        .select(*[F.col(f"c.{f}").cast("string" if f in ("kind", "grouped") else "int").alias(f) for f in FEATURES], F.col("c.format"))
         .groupBy(*keys)
         .agg(F.count("*").alias("n"))
         .orderBy(*keys)
@@ -186,7 +247,7 @@ def _with_company(found: Column) -> Column:
 
 
 def classify(found: Column, model: SpanClassifier) -> Column:
-    """Personal spans among candidates: those that pass, and those that the classifier accepts as ``number``."""
+    """Personal spans among candidates: those that pass, and those that the classifier accepts, as ``number`` or ``name``."""
 
     def odds(c: Column) -> Column:
         total = F.lit(model.start)
@@ -200,14 +261,14 @@ def classify(found: Column, model: SpanClassifier) -> Column:
     kept = F.filter(_with_company(found), lambda c: c["passes"] | (odds(c) > 0))
     return F.transform(
         kept,
-        lambda c: F.struct(F.when(c["passes"], c["kind"]).otherwise(F.lit(OTHER)).alias("kind"), c["start"].alias("start"), c["end"].alias("end")),
+        lambda c: F.struct(F.when(c["passes"] | (c["kind"] == NAME), c["kind"]).otherwise(F.lit(OTHER)).alias("kind"), c["start"].alias("start"), c["end"].alias("end")),
     )
 
 
 def find_personal_data(df: DataFrame, text_col: str = "text", spans_col: str = "personal") -> DataFrame:
     """``df`` with ``spans_col``: the personal data of the whole text as ``kind``, ``start``, ``end``.
 
-    Spans come by kind (email, ip, card, phone, number), then start, in code points; spans of
+    Spans come by kind (email, ip, card, phone, name, number), then start, in code points; spans of
     different kinds may overlap. Null and empty texts have none, equal texts the same. A column named
     ``spans_col`` is replaced. The texts are read twice: to weigh the labelers and to decide.
     """
@@ -216,8 +277,8 @@ def find_personal_data(df: DataFrame, text_col: str = "text", spans_col: str = "
     model = fit_classifier(df.select(candidates(text).alias("found")))
     marked = df.select(*own, candidates(text).alias("__found")).select(*own, classify(F.col("__found"), model).alias("__spans"))
     ordered = F.concat(
-        F.filter("__spans", lambda s: s["kind"] != OTHER),
-        F.array_sort(F.filter("__spans", lambda s: s["kind"] == OTHER)),
+        F.filter("__spans", lambda s: ~s["kind"].isin(*JUDGED)),
+        F.array_sort(F.filter("__spans", lambda s: s["kind"].isin(*JUDGED))),
     )
     return marked.select(*own, ordered.alias(spans_col))
 

@@ -106,7 +106,7 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and where it stands."""
     found = personal_data.find_personal_data(read(spark, tables_dir, "documents").select("doc_id", "text"))
-    base = F.filter("personal", lambda s: s["kind"] != personal_data.OTHER)
+    base = F.filter("personal", lambda s: s["kind"].isin(*personal_data.KINDS))
     return found.select(
         "doc_id",
         *[
