@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtab.llm import byte_bpe, licenses, mixing, near_duplicates, order_minhash, personal_data, quality, secret_scan, sharding, vector_search
+from pitchtab.llm import (
+    byte_bpe,
+    licenses,
+    mixing,
+    near_duplicates,
+    order_minhash,
+    page_text,
+    personal_data,
+    quality,
+    ranked_search,
+    secret_scan,
+    sharding,
+    vector_search,
+)
 from pitchtab.llm.spans import count_kind, span_list
 
 #: Documents scoring below this are rejected.
@@ -149,3 +162,14 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest embeddings of every twentieth one, by inner product."""
     return vector_search.search(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share the most telling terms with each benchmark item."""
+    return ranked_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = page_text.extract(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
