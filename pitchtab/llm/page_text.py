@@ -79,13 +79,17 @@ def heaviest_in_order(places: list[int], weights: list[int]) -> list[int]:
     return chosen[::-1]
 
 
-def align(page: dict, model: dict) -> dict[int, int]:
-    """Simple tree matching: slots of ``page`` and their partners in ``model``.
+def slot_places(model: dict) -> dict[tuple[int, str], int]:
+    """The slot with each label in each slot."""
+    return {(parent, label): slot for slot, (parent, label) in enumerate(zip(model["parents"], model["labels"], strict=True))}
+
+
+def align(page: dict, place: dict[tuple[int, str], int]) -> dict[int, int]:
+    """Simple tree matching: slots of ``page`` and their partners in a model, given by its ``slot_places``.
 
     Partners have equal labels, their parents are partners, siblings keep their order, and as many
     slots as possible are matched. Siblings have different labels, so each has one possible partner.
     """
-    place = {(parent, label): slot for slot, (parent, label) in enumerate(zip(model["parents"], model["labels"], strict=True))}
     partner, children = {0: 0}, {}
     for slot in range(1, len(page["parents"])):
         parent = page["parents"][slot]
@@ -107,7 +111,12 @@ def align(page: dict, model: dict) -> dict[int, int]:
     return matched
 
 
-def unchanged_texts(page: dict, models: list[dict]) -> list[int] | None:
+def prepared(models: list[dict]) -> list[tuple[dict, set]]:
+    """Slots and texts of models with different articles."""
+    return [(slot_places(m), set(zip(m["slots"], m["texts"], strict=True))) for m in {m["content"]: m for m in models}.values()]
+
+
+def unchanged_texts(page: dict, models: list[tuple[dict, set]]) -> list[int] | None:
     """Texts that stand in the same slots of most models, or None if too few models can tell.
 
     A model that shares more than half of the page's text is a copy of it and can't tell.
@@ -117,9 +126,8 @@ def unchanged_texts(page: dict, models: list[dict]) -> list[int] | None:
         own.setdefault(slot, set()).add(text)
     size = dict(zip(page["texts"], page["sizes"], strict=True))
     votes, telling = Counter(), 0
-    for model in {m["content"]: m for m in models}.values():
-        matched = align(page, model)
-        there = set(zip(model["slots"], model["texts"], strict=True))
+    for place, there in models:
+        matched = align(page, place)
         same = {text for slot, texts in own.items() if slot in matched for text in texts if (matched[slot], text) in there}
         if 2 * sum(size[t] for t in same) <= sum(size.values()) and size:
             telling += 1
@@ -157,15 +165,24 @@ def site_templates(pages: DataFrame, host: Column, html: Column) -> DataFrame:
     models = read.groupBy("host").agg(
         F.count("*").alias("n"), F.array(*[F.min_by(page, F.xxhash64(F.lit(i), "content")) for i in range(MODELS)]).alias("models")
     )
+    # Stored, the models can meet the pages of a large host in several tasks.
+    models = cut_lineage(models.where(F.col("n") > AGREEING).drop("n"))
     found = pa.schema([("host", pa.string()), ("same", pa.list_(pa.int64()))])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, known = None, []
         for batch in batches:
-            told = [(row["host"], unchanged_texts(row["page"], row["models"])) for row in batch.to_pylist()]
-            told = [{"host": h, "same": same} for h, same in told if same is not None]
+            told = []
+            for host, page, models in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), batch["models"], strict=True):
+                # Pages of a host mostly come together.
+                if host != last:
+                    last, known = host, prepared(models.as_py())
+                same = unchanged_texts(page, known)
+                if same is not None:
+                    told.append({"host": host, "same": same})
             yield pa.RecordBatch.from_pylist(told, found)
 
-    aligned = read.select("host", page.alias("page")).join(models.where(F.col("n") > AGREEING).drop("n"), "host")
+    aligned = read.select("host", page.alias("page")).join(models, "host")
     told = cut_lineage(aligned.mapInArrow(compare, from_arrow_schema(found)))
     texts = told.select("host", F.explode("same").alias("text")).groupBy("host", "text").agg(F.count("*").alias("holding"))
     return (

@@ -34,7 +34,7 @@ def test_matching_keeps_order_and_takes_most():
     page = tree((0, ""), (0, "a"), (0, "b"), (2, "x"), (2, "y"), (0, "c"))
     model = tree((0, ""), (0, "b"), (1, "x"), (1, "y"), (0, "a"), (0, "c"))
     # "a" and "b" stand crosswise; "b" brings more slots.
-    assert page_text.align(page, model) == {0: 0, 2: 1, 3: 2, 4: 3, 5: 5}
+    assert page_text.align(page, page_text.slot_places(model)) == {0: 0, 2: 1, 3: 2, 4: 3, 5: 5}
     assert page_text.heaviest_in_order([3, 1, 2, 4], [5, 1, 1, 1]) == [0, 3]
 
 
