@@ -15,6 +15,8 @@ What it returns for one page:
   rows) and body rows (``<tbody>`` or bare rows, then ``<tfoot>``), with
   ``colspan``/``rowspan`` text copied into covered positions and short rows
   padded with nulls. Empty body cells are null.
+* ``oversized``: whether spans blow a table up to more than ``MAX_POSITIONS``
+  positions. Such a page can't be expanded; it gives no tables at all.
 * ``text``: all text nodes concatenated with no separator, entities decoded,
   without comments or the contents of ``script``, ``style`` and ``template``.
 * ``tips``: one entry per ``<th>`` element: its stripped text fragments joined
@@ -57,9 +59,12 @@ def _hidden(attrs: dict) -> bool:
     return "display:none" in style.replace(" ", "").lower()
 
 
-# Largest colspan and rowspan a table honours (the HTML standard's limits).
-MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
+# Positions (rows times columns) up to which a table's spans are expanded.
+MAX_POSITIONS = 5_000_000
+
+
+class TableTooLarge(Exception):
+    """The spans of a table cover more than ``MAX_POSITIONS`` positions."""
 
 
 class _Cell:
@@ -68,18 +73,18 @@ class _Cell:
     def __init__(self, is_th: bool, attrs: dict):
         self.is_th = is_th
         self.parts: list[str] = []
-        self.colspan = _span(attrs.get("colspan"), MAX_COLSPAN)
-        self.rowspan = _span(attrs.get("rowspan"), MAX_ROWSPAN)
+        self.colspan = _span(attrs.get("colspan"))
+        self.rowspan = _span(attrs.get("rowspan"))
 
 
-def _span(v, limit: int) -> int:
+def _span(v) -> int:
     if v is None:
         return 1
     try:
         n = int(str(v).strip())
     except (TypeError, ValueError):
         return 1
-    return min(n, limit) if n > 0 else 1
+    return max(n, 1)
 
 
 class _Table:
@@ -113,6 +118,7 @@ class _Table:
 def _layout(rows: list[list[_Cell]], empty_as_null: bool) -> list[list[str | None]]:
     """Place cells on a grid, copying colspan/rowspan text into covered slots."""
     out: list[list[str | None]] = []
+    room = MAX_POSITIONS
     carry: dict[int, list] = {}  # column -> [text, rows still covered]
     for cells in rows:
         row: dict[int, str | None] = {}
@@ -124,6 +130,8 @@ def _layout(rows: list[list[_Cell]], empty_as_null: bool) -> list[list[str | Non
                 col += 1
             text = clean_cell("".join(cell.parts))
             value = None if (empty_as_null and text == "") else text
+            if col + cell.colspan > room:
+                raise TableTooLarge
             for _ in range(cell.colspan):
                 row[col] = value
                 if cell.rowspan > 1:
@@ -136,9 +144,13 @@ def _layout(rows: list[list[_Cell]], empty_as_null: bool) -> list[list[str | Non
             if left > 1:
                 nxt[c] = [value, left - 1]
         out.append([row.get(i) for i in range(max(row) + 1)] if row else [])
+        room -= len(out[-1])
         carry = nxt
     while carry:
         row = {c: v for c, (v, _) in carry.items()}
+        room -= max(row) + 1
+        if room < 0:
+            raise TableTooLarge
         out.append([row.get(i) for i in range(max(row) + 1)])
         carry = {c: [v, n - 1] for c, (v, n) in carry.items() if n > 1}
     return out
@@ -158,6 +170,8 @@ def _finish_table(t: _Table) -> dict | None:
     if len(header) > 1:
         header = [r for r in header if any(v for v in r)]
     n_cols = max([len(r) for r in header + body] or [0])
+    if n_cols * len(header + body) > MAX_POSITIONS:
+        raise TableTooLarge
     header = [r + [None] * (n_cols - len(r)) for r in header]
     body = [r + [None] * (n_cols - len(r)) for r in body]
     return {
@@ -175,6 +189,7 @@ class _PageReader(HTMLParser):
         self.stack: list[list] = []  # [tag, hidden, table-or-None]
         self.text: list[str] = []
         self.tables: list[dict] = []
+        self.oversized = False
         self.open_tables: list[_Table] = []
         self.tips: list[dict] = []
         self.open_ths: list[dict] = []
@@ -220,7 +235,10 @@ class _PageReader(HTMLParser):
         if table is not None:
             self.open_tables.remove(table)
             if not table.nested:
-                done = _finish_table(table)
+                try:
+                    done = _finish_table(table)
+                except TableTooLarge:
+                    self.oversized, done = True, None
                 if done is not None:
                     self.tables.append(done)
             return
@@ -339,7 +357,8 @@ class _PageReader(HTMLParser):
                     label = cand
                     break
             tips.append({"abbrev": abbrev, "raw_label": label, "label": tooltip_label(label)})
-        return {"text": "".join(self.text), "tables": self.tables, "tips": tips}
+        tables = [] if self.oversized else self.tables
+        return {"text": "".join(self.text), "tables": tables, "oversized": self.oversized, "tips": tips}
 
 
 def read_page(html: str) -> dict:

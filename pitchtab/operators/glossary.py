@@ -1,11 +1,9 @@
 """Page glossaries: definitions mined from page text and header tooltips.
 
-Text pairs are found with ``regexp_extract_all`` over the page text, exploded
-once, and cleaned with column expressions. Keys are reduced per page with
-``max_by``/``min_by`` aggregations keyed by (body, key), so partial
-aggregation runs before the shuffle and no page or key concentrates rows.
-Tooltips come from the same parse pass as the tables and fill the keys that
-the text does not define (an anti join).
+A page's definitions are found inside its row: ``entries`` holds the valid text
+pairs and tooltips as arrays, ``look_up`` labels names from them, and nothing is
+shuffled. The glossary as a table of its own is one aggregation per page and key.
+The single steps are also there as tables of one row per pair.
 
 All functions work per page body (``body_key``); callers fan out to fetches.
 """
@@ -17,24 +15,20 @@ from pyspark.sql import functions as F
 
 from pitchtab.functions.text import WS, java_pattern, strip_ws
 
-# A glossary line: key (letters, digits, + or /), "--", then the rest of the line.
-PAIR_PATTERN = r"([A-Za-z0-9+/]+)\s*--\s*([^\n]+)"
 # Phrases that start a long explanation, tried in this order.
 MARKERS = [" The ", " Minimum ", " Given ", " Position ", " This is ", " First,"]
 # Keys must be shorter than this.
 MAX_KEY_LEN = 20
 
 
-# The same matches as PAIR_PATTERN, found in linear time: a key can only match
-# from the start of its run of key characters (a shorter tail of the run is
-# followed by a key character, not by white space or "--"), so the search is
-# anchored at run starts and the run and the white space before "--" are
-# matched possessively.
-FAST_PAIR_PATTERN = r"(?<![A-Za-z0-9+/])([A-Za-z0-9+/]++)\s*+--\s*([^\n]+)"
+# A glossary line: key (letters, digits, + or /), "--", then the rest of the line.
+# A key starts at the start of its run of key characters, and the run and the white
+# space before "--" are matched possessively, so the search takes linear time.
+PAIR_PATTERN = r"(?<![A-Za-z0-9+/])([A-Za-z0-9+/]++)\s*+--\s*([^\n]+)"
 
 
 def _pair_regex() -> str:
-    return java_pattern(FAST_PAIR_PATTERN)
+    return java_pattern(PAIR_PATTERN)
 
 
 def text_pairs(parsed: DataFrame) -> DataFrame:
@@ -101,38 +95,59 @@ def tooltips(parsed: DataFrame) -> DataFrame:
     )
 
 
-def merge(entries: DataFrame, tips: DataFrame) -> DataFrame:
-    """Text definitions, plus the first usable tooltip of every key they lack.
+def entries(text: Column, tips: Column, max_key_len: int = MAX_KEY_LEN) -> Column:
+    """Valid text pairs and usable tooltips of a page, each as an array of (abbrev, label) in page order.
 
     A tooltip is usable when its key and raw label are non-empty and differ.
-    Columns: body_key, abbrev, label, source.
     """
-    usable = tips.where(
-        (F.col("abbrev") != "")
-        & F.col("raw_label").isNotNull()
-        & (F.col("raw_label") != "")
-        & (F.col("abbrev") != F.col("raw_label"))
-    )
-    first_tip = usable.groupBy("body_key", "abbrev").agg(F.min_by("label", "pos").alias("label"))
-    extra = first_tip.join(entries.select("body_key", "abbrev"), ["body_key", "abbrev"], "left_anti")
-    return entries.withColumn("source", F.lit("text")).unionByName(extra.withColumn("source", F.lit("tooltip")))
+    rx = _pair_regex()
 
+    # One step a pass, so that each label is worked out once.
+    def relabel(pairs: Column, step) -> Column:
+        return F.transform(pairs, lambda p: F.struct(p["abbrev"].alias("abbrev"), step(p["label"]).alias("label")))
 
-def page_glossary(parsed: DataFrame) -> DataFrame:
-    """The merged glossary of every page body: body_key, abbrev, label, source."""
-    return merge(text_entries(cleaned_pairs(text_pairs(parsed))), tooltips(parsed))
+    pairs = F.transform(
+        F.regexp_extract_all(text, F.lit(rx), 0),
+        lambda m: F.struct(
+            strip_ws(F.regexp_extract(m, rx, 1)).alias("abbrev"), strip_ws(F.regexp_extract(m, rx, 2)).alias("label")
+        ),
+    )
+    pairs = relabel(relabel(relabel(pairs, truncate_label), dedupe_phrase), strip_ws)
+    valid = F.filter(pairs, lambda p: (p["abbrev"] != "") & (p["label"] != "") & (F.length(p["abbrev"]) < max_key_len))
+    usable = F.filter(tips, lambda t: (t["abbrev"] != "") & (t["raw_label"] != "") & (t["abbrev"] != t["raw_label"]))
+    named = F.transform(usable, lambda t: F.struct(t["abbrev"].alias("abbrev"), t["label"].alias("label")))
+    return F.struct(valid.alias("text"), named.alias("tips"))
 
 
-def label_columns(columns: DataFrame, glossary: DataFrame) -> DataFrame:
-    """Label each column from its own page's glossary; a miss keeps the name.
+def look_up(names: Column, found: Column) -> Column:
+    """For each name, the ``label`` that ``entries`` give it, or null.
 
-    ``columns`` has body_key, col_idx, clean_name. Adds ``label`` and
-    ``labelled`` (whether the glossary defines the name).
+    The last text definition wins; without one, the first tooltip does.
     """
-    g = glossary.select("body_key", F.col("abbrev").alias("clean_name"), F.col("label").alias("g_label"))
-    joined = columns.join(g, ["body_key", "clean_name"], "left")
-    return joined.select(
-        *columns.columns,
-        F.coalesce("g_label", "clean_name").alias("label"),
-        F.col("g_label").isNotNull().alias("labelled"),
+
+    def label(name: Column, known: Column) -> Column:
+        in_text = F.filter(known["text"], lambda p: p["abbrev"] == name)
+        in_tips = F.filter(known["tips"], lambda p: p["abbrev"] == name)
+        return F.coalesce(F.try_element_at(in_text, F.lit(-1))["label"], F.get(in_tips, 0)["label"])
+
+    # The outer pass, over one element, works the entries out once for all names.
+    return F.get(F.transform(F.array(found), lambda known: F.transform(names, lambda n: label(n, known))), 0)
+
+
+def page_glossary(parsed: DataFrame) -> DataFrame:
+    """The merged glossary of every page body: body_key, abbrev, label, source (``text`` or ``tooltip``)."""
+
+    def ranked(found: Column, source: str, rank) -> Column:
+        return F.transform(
+            found,
+            lambda p, i: F.struct(p["abbrev"].alias("abbrev"), rank(i).alias("rank"), p["label"].alias("label"), F.lit(source).alias("source")),
+        )
+
+    found = parsed.select("body_key", entries(F.col("text"), F.col("tips")).alias("found"))
+    # Later text pairs rank higher; tooltips rank below all of them, earlier ones higher.
+    rows = found.select(
+        "body_key",
+        F.inline(F.concat(ranked(F.col("found.text"), "text", lambda i: i), ranked(F.col("found.tips"), "tooltip", lambda i: -1 - i))),
     )
+    best = F.max_by(F.struct("label", "source"), "rank").alias("best")
+    return rows.groupBy("body_key", "abbrev").agg(best).select("body_key", "abbrev", "best.label", "best.source")

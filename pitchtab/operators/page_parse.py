@@ -2,7 +2,8 @@
 
 Each distinct page body is read once: re-fetches of a url often return the
 same bytes, so fetches are keyed by the SHA-256 of their html and only one
-copy per key is sent to Python. The pass runs in ``mapInArrow`` (Arrow
+copy per key is sent to Python. Which copy is settled on narrow columns, so a
+page's html crosses one shuffle, to the task that reads it. The pass runs in ``mapInArrow`` (Arrow
 batches in and out, no per-row serialisation) and emits, per body key, the
 page text, its tables and its header tooltips as nested columns. Results are
 joined back to fetches by key only where a per-fetch answer is needed.
@@ -40,6 +41,7 @@ PARSED = T.StructType(
         T.StructField("body_key", T.BinaryType()),
         T.StructField("text", T.StringType()),
         T.StructField("tables", T.ArrayType(TABLE)),
+        T.StructField("oversized", T.BooleanType()),
         T.StructField("tips", T.ArrayType(TIP)),
     ]
 )
@@ -62,6 +64,7 @@ _ARROW = pa.schema(
                 )
             ),
         ),
+        pa.field("oversized", pa.bool_()),
         pa.field(
             "tips",
             pa.list_(
@@ -112,22 +115,28 @@ def parse_partitions(spark: SparkSession) -> int:
     return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def parse_bodies(fetches: DataFrame) -> DataFrame:
-    """Read every distinct page body once: ``body_key, text, tables, tips``.
+def parse_bodies(fetches: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Read every distinct page body once: ``body_key, text, tables, oversized, tips``.
 
-    ``fetches`` must carry ``body_key`` and ``html`` (see ``usable_fetches``).
-    De-duplication comes first: its partial aggregation keeps one copy per
-    key in every input task, so a body fetched very often crosses the
-    shuffle once per task, not once per fetch. The distinct bodies are then
-    hash-partitioned by key (uniform, deterministic on retry) to spread the
-    parse.
+    ``fetches`` must carry ``fetch_id``, which identifies a fetch, ``body_key`` and
+    ``html`` (see ``usable_fetches``). One fetch speaks for each body. It is chosen
+    from ``fetch_keys``, or from ``keys`` if these are stored already, and the
+    join that finds its html also spreads the parse over the tasks.
     """
-    bodies = fetches.select("body_key", "html")
-    n = parse_partitions(bodies.sparkSession)
-    distinct = bodies.dropDuplicates(["body_key"]).repartition(n, "body_key")
-    return distinct.mapInArrow(_read_batches, PARSED)
+    chosen = (fetch_keys(fetches) if keys is None else keys).groupBy("body_key").agg(F.min("fetch_id").alias("fetch_id"))
+    n = parse_partitions(fetches.sparkSession)
+    bodies = fetches.select("fetch_id", "html").repartition(n, "fetch_id").join(chosen.hint("shuffle_hash"), "fetch_id")
+    return bodies.select("body_key", "html").mapInArrow(_read_batches, PARSED)
 
 
 def fetch_keys(fetches: DataFrame) -> DataFrame:
     """The narrow fetch-to-body mapping used to fan results back out."""
     return fetches.select("fetch_id", "body_key")
+
+
+def fan_out(keys: DataFrame, per_body: DataFrame) -> DataFrame:
+    """Results of each body for every fetch that carries it.
+
+    Parsed tables can be much larger than the pages that Spark estimates them by, so they are never broadcast.
+    """
+    return keys.join(per_body.hint("merge"), "body_key", "inner")

@@ -136,19 +136,20 @@ def qualifies(t: Column, min_rows: int = MIN_ROWS) -> Column:
     return t["has_player"] & t["has_squad"] & (t["n_rows"] > min_rows)
 
 
-def selected_tables(parsed: DataFrame, min_rows: int = MIN_ROWS, keep: list[str] | None = None) -> DataFrame:
+def selected_tables(
+    parsed: DataFrame, min_rows: int = MIN_ROWS, keep: list[str] | None = None, all_bodies: bool = False
+) -> DataFrame:
     """Per body, the first table with both keywords and more than ``min_rows`` rows.
 
-    ``keep`` names columns of ``parsed`` carried along (for example ``glossary``).
+    ``keep`` names columns of ``parsed`` carried along (for example ``found``). Bodies without such a table
+    are left out or, with ``all_bodies``, kept with null in its place.
     """
     keep = keep or []
     first = F.get(F.filter("tables", lambda t: qualifies(t, min_rows)), 0)
-    return (
-        annotate(parsed)
-        .select("body_key", *keep, first.alias("t"))
-        .where(F.col("t").isNotNull())
-        .select("body_key", *keep, "t.*")
-    )
+    chosen = annotate(parsed).select("body_key", *keep, first.alias("t"))
+    if not all_bodies:
+        chosen = chosen.where(F.col("t").isNotNull())
+    return chosen.select("body_key", *keep, "t.*")
 
 
 def drop_embedded_headers(selected: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
@@ -200,14 +201,14 @@ def clean_name(raw: Column, tokens: list[str] = NAME_TOKENS) -> Column:
     return strip_ws(strip_chars(out, "_"))
 
 
-def cleaned_tables(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def cleaned_tables(parsed: DataFrame, keep: list[str] | None = None, all_bodies: bool = False) -> DataFrame:
     """Per body: the chosen table, kept rows (normalized) and clean names.
 
     Columns: body_key, the ``keep`` columns, table_idx, n_rows, n_cols,
     names, clean_names, player_idx, kept (source_row_idx, cells), norm_rows.
     """
     keep = keep or []
-    t = drop_embedded_headers(selected_tables(parsed, keep=keep))
+    t = drop_embedded_headers(selected_tables(parsed, keep=keep, all_bodies=all_bodies))
     return t.select(
         "body_key",
         *keep,

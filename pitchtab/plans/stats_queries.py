@@ -34,22 +34,14 @@ def _fetches(spark: SparkSession, base_dir: str, with_table_tag: bool = False) -
     return f
 
 
-def _parsed(
-    spark: SparkSession, base_dir: str, with_table_tag: bool = False, branches: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """(parsed distinct bodies, fetch_id -> body_key mapping).
-
-    With ``branches`` the parse is materialised once, so queries that read it
-    twice (tables and glossary) never parse a page twice; single-use
-    queries pass ``branches=False`` and stream it straight through.
-    """
+def _parsed(spark: SparkSession, base_dir: str, with_table_tag: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(parsed distinct bodies, fetch_id -> body_key mapping)."""
     f = _fetches(spark, base_dir, with_table_tag)
-    parsed = PP.parse_bodies(f)
-    return (cut_lineage(parsed) if branches else parsed), PP.fetch_keys(f)
+    return PP.parse_bodies(f), PP.fetch_keys(f)
 
 
 def _fan_out(keys: DataFrame, per_body: DataFrame) -> DataFrame:
-    return keys.join(per_body, "body_key", "inner").drop("body_key")
+    return PP.fan_out(keys, per_body).drop("body_key")
 
 
 # --- page scans ------------------------------------------------------------------------
@@ -84,7 +76,7 @@ def stat_page_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, keys = _parsed(spark, base_dir, branches=False)
+    parsed, keys = _parsed(spark, base_dir)
     return _fan_out(keys, ST.explode_tables(ST.annotate(parsed)))
 
 
@@ -115,7 +107,7 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _selected(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed, keys = _parsed(spark, base_dir, with_table_tag=True, branches=False)
+    parsed, keys = _parsed(spark, base_dir, with_table_tag=True)
     return ST.selected_tables(parsed), keys
 
 
@@ -125,13 +117,13 @@ def stat_table_select(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed, keys = _parsed(spark, base_dir, with_table_tag=True, branches=False)
+    parsed, keys = _parsed(spark, base_dir, with_table_tag=True)
     return ST.cleaned_tables(parsed), keys
 
 
 def _labelled(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     parsed, keys = _parsed(spark, base_dir, with_table_tag=True)
-    return SE.labelled_columns(ST.cleaned_tables(parsed), G.page_glossary(parsed)), keys
+    return SE.labelled_columns(parsed), keys
 
 
 def embedded_header_drop(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,7 +161,7 @@ def stats_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed, keys = _parsed(spark, base_dir, with_table_tag=True)
     compact = SE.compact_tables(parsed)
     out = compact.select(
-        "body_key", F.size("kept").cast("long").alias("n_rows"), "labels", "n_definitions"
+        "body_key", F.size("norm_rows").cast("long").alias("n_rows"), "labels", "n_definitions"
     )
     return _fan_out(keys, out)
 
@@ -189,12 +181,12 @@ def unlabelled_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_text_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, keys = _parsed(spark, base_dir, branches=False)
+    parsed, keys = _parsed(spark, base_dir)
     return _fan_out(keys, parsed.select("body_key", "text"))
 
 
 def _pairs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed, keys = _parsed(spark, base_dir, branches=False)
+    parsed, keys = _parsed(spark, base_dir)
     return G.text_pairs(parsed), keys
 
 
@@ -219,12 +211,12 @@ def glossary_text_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tooltip_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, keys = _parsed(spark, base_dir, branches=False)
+    parsed, keys = _parsed(spark, base_dir)
     return _fan_out(keys, G.tooltips(parsed).select("body_key", "pos", "abbrev", "raw_label"))
 
 
 def tooltip_strip_markup(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed, keys = _parsed(spark, base_dir, branches=False)
+    parsed, keys = _parsed(spark, base_dir)
     tips = G.tooltips(parsed).where(F.col("raw_label").isNotNull())
     return _fan_out(keys, tips)
 
@@ -248,7 +240,7 @@ def glossary_corpus_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     per_body = f.groupBy("body_key").agg(
         F.count(F.lit(1)).alias("n_fetches"), F.min("fetched_at").alias("first_seen")
     )
-    rows = G.page_glossary(cut_lineage(PP.parse_bodies(f)))
+    rows = G.page_glossary(PP.parse_bodies(f))
     return (
         rows.join(per_body, "body_key", "inner")
         .groupBy("abbrev", "label", "source")
@@ -275,7 +267,7 @@ def glossary_label_heavy_hitters(spark: SparkSession, base_dir: str, support: fl
     """
     f = _fetches(spark, base_dir)
     per_body = f.groupBy("body_key").agg(F.count(F.lit(1)).alias("n_fetches"))
-    rows = G.page_glossary(cut_lineage(PP.parse_bodies(f))).join(per_body, "body_key", "inner")
+    rows = G.page_glossary(PP.parse_bodies(f)).join(per_body, "body_key", "inner")
     counts = rows.groupBy("label").agg(F.sum("n_fetches").alias("n_approx"))
     total = counts.agg(F.sum("n_approx")).first()[0] or 0
     return counts.where(F.col("n_approx") >= F.lit(float(total) * support)).select("label", "n_approx")
@@ -402,16 +394,9 @@ def stats_typed_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     Types are inferred per page body from the kept, normalised cells, then
     attached to each fetch's cells; the cell text itself is unchanged.
     """
-    fetches = _fetches(spark, base_dir, with_table_tag=True)
-    parsed = cut_lineage(PP.parse_bodies(fetches))
-    keys = PP.fetch_keys(fetches)
-    compact = SE.compact_tables(parsed).join(
-        ST.cleaned_tables(parsed).select(
-            "body_key", ST.infer_types(F.col("norm_rows"), F.col("n_cols")).alias("dtypes")
-        ),
-        "body_key",
-    )
-    per_fetch = keys.join(compact, "body_key", "inner")
+    parsed, keys = _parsed(spark, base_dir, with_table_tag=True)
+    types = ST.infer_types(F.col("norm_rows"), F.col("n_cols"))
+    per_fetch = PP.fan_out(keys, SE.compact_tables(parsed).withColumn("dtypes", types))
     rows = per_fetch.select("fetch_id", "labels", "dtypes", F.posexplode("norm_rows").alias("row_idx", "r"))
     cells = rows.select(
         "fetch_id", F.col("row_idx").cast("int"), "labels", "dtypes", F.posexplode("r").alias("col_idx", "value")

@@ -60,7 +60,7 @@ def test_text_and_tooltips():
 
 
 def test_names_selection_and_cleaning(spark):
-    df = spark.createDataFrame([(b"k", PAGE)], "body_key binary, html string")
+    df = spark.createDataFrame([(1, b"k", PAGE)], "fetch_id long, body_key binary, html string")
     parsed = PP.parse_bodies(df)
     tables = ST.explode_tables(ST.annotate(parsed)).orderBy("table_idx").collect()
     assert [t.names for t in tables] == [
@@ -94,10 +94,16 @@ def test_type_inference(spark):
     assert empty.select(ST.infer_types(F.col("rows"), F.lit(1))).first()[0] == ["double"]
 
 
-def test_spans_are_clamped_to_html_limits():
-    # Made-up markup with an absurd colspan.
-    page = read_page('<table><tr><th colspan="999999999">A</th></tr><tr><td>1</td></tr></table>')
-    assert page["tables"][0]["n_cols"] == 1000
+def test_wide_spans_are_expanded_in_full():
+    (table,) = read_page('<table><tr><th colspan="1500">A</th></tr><tr><td>1</td></tr></table>')["tables"]
+    assert table["n_cols"] == 1500 and table["header"] == [["A"] * 1500]
+
+
+def test_pages_with_absurd_spans_give_no_tables():
+    # Made-up markup whose spans would fill the memory.
+    for cell in ('<td colspan="999999999">', '<td colspan="3000" rowspan="3000">', '<td rowspan="999999999">'):
+        page = read_page(f"<table><tr><td>fine</td></tr></table><table><tr>{cell}A</td></tr></table><p>text</p>")
+        assert page["oversized"] and page["tables"] == [] and "text" in page["text"]
 
 
 def test_broken_markup_keeps_tables_whole():

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from pitchtab.operators import page_parse
 from pitchtab.plans import archive_queries, roster_queries, stats_queries
+from pitchtab.sources import tables
 
 QUERIES = [
     (roster_queries, "roster_category_counts"),
@@ -44,3 +46,16 @@ def test_scans_read_only_needed_columns(spark, sf_small, module, name, absent):
     plan = _plan(getattr(module, name)(spark, sf_small))
     schemas = re.findall(r"ReadSchema: (struct<[^ ]*>)", plan)
     assert schemas and all(absent not in s for s in schemas)
+
+
+def test_page_sources_are_shuffled_once_and_parsed_pages_never_broadcast(spark, sf_small):
+    parsed = page_parse.parse_bodies(page_parse.usable_fetches(tables.stat_pages(spark, sf_small)))
+    exchanges = [line for line in parsed._jdf.queryExecution().explainString(_formatted(spark)).split("\n\n") if re.search(r"\) Exchange\n", line)]
+    assert sum("html#" in e.split("Arguments:")[0] for e in exchanges) == 1
+    for name in ("stat_table_extract", "page_glossary", "column_label_lookup"):
+        plan = _plan(getattr(stats_queries, name)(spark, sf_small))
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def _formatted(spark):
+    return spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")

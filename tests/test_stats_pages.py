@@ -20,6 +20,9 @@ def stored(spark, folder):
         (1, "u1", 2025, "standard", day, 200, PAGE),
         (2, "u2", 2025, "standard", day, 200, "<table><tr><th>Player</th><th>Squad</th></tr><tr><td>a</td><td>b</td></tr></table>"),
         (3, "u3", None, "misc", day, 0, None),
+        (4, "u4", None, "Misc", day, 503, "<p>wait</p>"),
+        (5, "u5", None, "misc", day, 200, '<table><tr><td colspan="999999999">x</td></tr></table>'),
+        (6, "u1", 2025, "standard", day, 200, PAGE),
     ]
     spark.createDataFrame(rows, tables.STAT_PAGES).repartition(3).write.parquet(f"{folder}/stat_pages.parquet")
     return str(folder)
@@ -30,14 +33,59 @@ def test_cells_and_rejected_pages(spark, tmp_path):
     cells = stats_job.extract_cells(tables.stat_pages(spark, base)).collect()
     names = {r.col_idx: r.column_name for r in cells}
     assert names[1].endswith("Player") and names[3] == "Minutes"
-    assert sorted((r.row_idx, r.value) for r in cells if r.col_idx == 3) == [(i, f"1{i:03d}") for i in range(60)]
+    assert sorted((r.row_idx, r.value) for r in cells if r.col_idx == 3 and r.fetch_id == 1) == [(i, f"1{i:03d}") for i in range(60)]
     assert sorted((r.fetch_id, r.reason) for r in stats_queries.stats_rejected_pages(spark, base).collect()) == [
-        (2, "no_qualifying_table"), (3, "no_html"),
+        (2, "no_qualifying_table"), (3, "no_html"), (4, "no_table_tag"), (5, "table_too_large"),
     ]
 
 
 def test_streams_read_every_file_of_a_folder(spark, tmp_path):
     base = stored(spark, tmp_path / "t")
     streamed = stream_queries.stats_page_stream_extract(spark, base).collect()
-    assert len(streamed) == 240
-    assert sorted(r.url for r in stream_queries.stat_page_latest_stream(spark, base).collect()) == ["u1", "u2"]
+    assert len(streamed) == 480
+    assert sorted(r.url for r in stream_queries.stat_page_latest_stream(spark, base).collect()) == ["u1", "u2", "u5"]
+
+
+def rows(df, *columns):
+    return sorted(tuple(r) for r in df.select(*columns).collect())
+
+
+def test_reports_on_extracted_pages(spark, tmp_path):
+    base = stored(spark, tmp_path / "t")
+    names = ["0_Rk", "1_Player", "2_Squad", "Min"]
+    preview = rows(stats_queries.stats_preview(spark, base), "fetch_id", "row_idx", "cells")
+    assert preview == [(fetch, i, [str(i), f"P{i}", "Reds", f"1,{i:03d}"]) for fetch in (1, 6) for i in range(10)]
+    summary = rows(stats_queries.stats_summary(spark, base), "fetch_id", "n_rows", "labels", "n_definitions")
+    assert summary == [(fetch, 60, [*names[:3], "Minutes"], 1) for fetch in (1, 6)]
+    missing = rows(stats_queries.unlabelled_columns(spark, base), "fetch_id", "n_columns", "n_labelled", "missing")
+    assert missing == [(fetch, 4, 1, names[:3]) for fetch in (1, 6)]
+    typed = stats_queries.stats_typed_cells(spark, base).where("fetch_id = 6 AND row_idx = 7")
+    assert rows(typed, "col_idx", "column_name", "dtype", "value", "value_double") == [
+        (0, "0_Rk", "long", "7", 7.0),
+        (1, "1_Player", "string", "P7", None),
+        (2, "2_Squad", "string", "Reds", None),
+        (3, "Minutes", "long", "1007", 1007.0),
+    ]
+    outcomes = rows(stats_queries.stat_page_fetch_outcomes(spark, base), "topic", "status_code", "outcome", "n_fetches")
+    assert outcomes == [("misc", 0, "empty", 1), ("misc", 200, "ok", 1), ("misc", 503, "blocked", 1), ("standard", 200, "ok", 3)]
+
+
+def test_corpus_glossary_reports(spark, tmp_path):
+    day = datetime.datetime(2025, 1, 1)
+    later = datetime.datetime(2025, 1, 2)
+    # Made-up pages: one fetched twice, one that defines a key otherwise.
+    rows_in = [
+        (1, "a", 2025, "x", later, 200, "<pre>\nGls -- Goals\nAst -- Assists\n</pre>"),
+        (2, "a", 2025, "x", day, 200, "<pre>\nGls -- Goals\nAst -- Assists\n</pre>"),
+        (3, "b", 2025, "x", later, 200, '<pre>\nGls -- Scored\n</pre><table><tr><th data-tip="Assists">Ast</th></tr></table>'),
+    ]
+    spark.createDataFrame(rows_in, tables.STAT_PAGES).write.parquet(f"{tmp_path}/t/stat_pages.parquet")
+    base = str(tmp_path / "t")
+    labels = rows(stats_queries.glossary_corpus_labels(spark, base), "abbrev", "label", "source", "n_fetches", "first_seen")
+    assert labels == [
+        ("Ast", "Assists", "text", 2, day),
+        ("Ast", "Assists", "tooltip", 1, later),
+        ("Gls", "Goals", "text", 2, day),
+        ("Gls", "Scored", "text", 1, later),
+    ]
+    assert rows(stats_queries.glossary_conflicts(spark, base), "abbrev", "n_labels", "labels") == [("Gls", 2, ["Goals", "Scored"])]
