@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchtab.functions.csv_records import split_records
 
@@ -89,6 +90,18 @@ def records(named: DataFrame) -> DataFrame:
     return named.select(*_OF_FILE, "content").mapInArrow(_split, RECORDS)
 
 
+def headers(named: DataFrame) -> DataFrame:
+    """The header of each file, also of one without records: season, topic, header. Empty files have none."""
+    fields = pa.schema([_RECORDS_ARROW.field(name) for name in ("season", "topic", "header")])
+
+    def first_record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [{**file, "header": next(iter(split_records(file["content"] or "")), None)} for file in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist([f for f in found if f["header"]], fields)
+
+    return named.select("season", "topic", "content").mapInArrow(first_record, from_arrow_schema(fields))
+
+
 def long_table(recs: DataFrame) -> DataFrame:
     """One row per field: path, season, topic, line_no, col_idx, column_name, value."""
     return recs.select(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from pitchtab.operators import archive as A
 from pitchtab.operators import player_seasons as PS
+from pitchtab.operators.column_match import match_columns
+from pitchtab.operators.column_rules import column_rules
 from pitchtab.operators.player_match import resolve_players
 from pitchtab.plans import roster_queries
 from pitchtab.session import cut_lineage, run_dir
@@ -77,6 +79,17 @@ def player_season_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return PS.player_seasons(records)
 
 
+def archive_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns that determine others or add up to them in each latest file, with the lines that break the rule."""
+    return column_rules(_latest_good(spark, base_dir))
+
+
+def archive_column_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each file's columns beside those of the topic's next season, by name or by their values."""
+    latest = A.only_latest(_named(spark, base_dir))
+    return match_columns(A.headers(latest), A.long_table(A.good_records(A.records(latest))))
+
+
 def archive_minutes_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.minutes_leaders(_latest_good(spark, base_dir))
 

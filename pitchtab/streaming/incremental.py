@@ -74,8 +74,9 @@ CELLS = T.StructType(
 class StatsIngest:
     """Stats job over fetches as they accumulate, each fetch processed once.
 
-    Cells go to ``<root>/cells/batch=<n>/attempt=<id>/`` and CSV files to
-    ``<root>/csv``; the commit marker lists the fetches the batch covered.
+    Cells go to ``<root>/cells/batch=<n>/attempt=<id>/`` and CSV files to a folder
+    of the same name under ``csv``, so a stopped run never leaves a file twice; the commit
+    marker lists the fetches the batch covered.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -89,7 +90,7 @@ class StatsIngest:
             return None
         batch, attempt = self.log.next_batch(), new_attempt()
         batch_pages = pages.join(fresh, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
-        outputs = stats_job.run(self.spark, batch_pages, f"{self.root}/csv")
+        outputs = stats_job.run(self.spark, batch_pages, self.log.path("csv", batch, attempt))
         if outputs.exported is not None:
             outputs.exported.count()
         outputs.cells.write.mode("errorifexists").parquet(self.log.path("cells", batch, attempt))
