@@ -17,8 +17,9 @@ from pitchtab.operators import page_parse as PP
 from pitchtab.operators import refetch_changes as RC
 from pitchtab.operators import stat_tables as ST
 from pitchtab.operators import stats_extract as SE
+from pitchtab.operators.roster_status import status_at_fetch
 from pitchtab.operators.squad_sums import squad_sums
-from pitchtab.plans import stats_job
+from pitchtab.plans import roster_queries, stats_job
 from pitchtab.session import cut_lineage, run_dir
 from pitchtab.sources import tables
 
@@ -308,6 +309,13 @@ def stats_team_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fan_out(PP.fetch_keys(fetches), squad_sums(cut_lineage(PP.parse_bodies(fetches))))
 
 
+def player_status_at_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player row of a fetched page with the roster status in force at that time."""
+    index, results = stats_job.read_pages(_pages(spark, base_dir))
+    history = roster_queries.roster_player_history(spark, base_dir)
+    return status_at_fetch(index.where(F.col("reason").isNull()), results.where(F.col("reason").isNull()), history)
+
+
 def stats_rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats_job.run_from_tables(spark, base_dir, None).rejected
 

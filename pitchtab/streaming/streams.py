@@ -40,7 +40,8 @@ def file_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Hand everything available to ``handler(batch, batch_id)``, batch by batch."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -77,7 +78,7 @@ def stats_extract_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> No
         outputs.cells.write.mode("errorifexists").parquet(log.path("cells", batch_id, attempt))
         log.commit(batch_id, attempt)
 
-    _run(stream, handle, checkpoint)
+    run_batches(stream, handle, checkpoint)
 
 
 def stats_cells(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def latest_fetch_stream(stream: DataFrame, table_dir: str, checkpoint: str) -> N
         table = H.LatestFetchTable(batch.sparkSession, table_dir)
         table.upsert(H.qualifying_fetches(batch), version=batch_id, track_seen=True)
 
-    _run(stream, handle, checkpoint)
+    run_batches(stream, handle, checkpoint)
 
 
 def latest_fetches(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def roster_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpoint:
         touched.write.mode("errorifexists").parquet(log.path("touched", batch_id, attempt))
         log.commit(batch_id, attempt)
 
-    _run(stream, handle, checkpoint)
+    run_batches(stream, handle, checkpoint)
 
 
 def _current(spark: SparkSession, out_dir: str, what: str, schema: T.StructType) -> DataFrame:
