@@ -9,7 +9,6 @@ they have fallen into step, and the text is cut there.
 from __future__ import annotations
 
 import base64
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,14 +31,12 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-@functools.lru_cache(maxsize=2)
 def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
-    """The encoding of a rank file's contents; made once in each worker."""
+    """The encoding of a rank file's contents; made once in each task."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
-@functools.lru_cache(maxsize=2)
 def token_bytes(ranks: bytes) -> list[bytes]:
     """The bytes of each token, by id; far smaller than an encoding."""
     lines = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.splitlines()))

@@ -3,7 +3,9 @@
 Every source gets a share of all words. A share above a source's own size is met by repeating
 its documents: each is first taken a whole number of times, and the rest is drawn by Pareto order
 sampling: documents are ranked by their random odds divided by their inclusion odds, and taken in
-that order until the share is met. Everything is decided by comparing a document's rank with
+that order until the share is met. A document that no longer fits is passed over, and the next ones are tried.
+Where more than half of a source is wanted, the documents to leave out are found in the same way, from the other end of the
+order; so a document that makes up half of its source stands in no one's way. Everything is decided by comparing a document's rank with
 a few numbers of its source, so a source of any size is mixed in parallel.
 """
 
@@ -18,6 +20,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 #: Documents ranked together where the last place is settled.
 DOCUMENTS_PER_BIN = 512
+#: Filling ends once a source lacks no more than this share of its target.
+NEAR = 0.002
 
 
 def count_words(text: Column) -> Column:
@@ -58,14 +62,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
 
 
 def _rank(key: Column, share: Column, size: Column, mean_size: Column, seed: int) -> Column:
-    """Random odds of a document divided by its inclusion odds.
+    """Random odds of a document divided by its inclusion odds; the inverse where ``share`` is above one half.
 
     The inclusion odds are those of the share that the source still needs, higher for shorter
     documents, so that many documents rather than a few long ones fill it.
     """
     u = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     inclusion = share / (1 - share) * F.sqrt(mean_size / size)
-    return u / (1 - u) / inclusion
+    rank = u / (1 - u) / inclusion
+    return F.when(share > 0.5, 1 / rank).otherwise(rank)
 
 
 def _bin(rank: Column, bins: Column) -> Column:
@@ -83,9 +88,10 @@ def plan_mix(
 ) -> DataFrame:
     """One row per source: its ``source_size``, ``target``, and what decides about its documents.
 
-    ``repeats``: whole copies of every document; ``share``, ``mean_size``: for the ranks; ``bins``:
-    bins of ranks; documents in bins before ``last_bin`` are taken once more, and in it those with
-    a rank in ``fitting``.
+    ``repeats``: whole copies of every document; ``share``, ``mean_size``: for the ranks; ``bins``: bins of ranks.
+    Picked are documents of up to ``limit`` words in the bins between ``after`` and ``before`` of one of
+    ``taken``, and those with a rank in ``fitting``. They are taken once more or,
+    where ``share`` is above one half, all others are.
     """
     docs = cut_lineage(
         df.select(F.col(source_col).alias("source"), key.alias("key"), count_words(F.col(text_col)).alias("size"))
@@ -115,30 +121,62 @@ def plan_mix(
     ranked = (
         docs.where("size > 0")
         .join(named, same_source)
-        .select("source", "size", rank.alias("rank"), "p_bins", (F.col("p_share") * F.col("p_source_size")).alias("missing"))
+        .select("source", "size", rank.alias("rank"), "p_bins")
         .withColumn("bin", _bin(F.col("rank"), F.col("p_bins")))
     )
+    ranked = cut_lineage(ranked)
+    state = named.select(
+        F.col("p_source").alias("s"),
+        (F.least("p_share", 1 - F.col("p_share")) * F.col("p_source_size")).alias("missing"),
+        F.col("p_target").alias("target"),
+        F.lit(-1).cast("long").alias("after"),
+        F.array().cast(f"array<{_TAKEN}>").alias("taken"),
+        F.array().cast("array<double>").alias("fitting"),
+    )
+    finished, state = None, cut_lineage(state)
+    # Most sources are full after one round; another follows where a long document left a gap.
+    while not state.isEmpty():
+        filled = cut_lineage(_fill(ranked, state))
+        done = filled.where(~F.col("open")).select("s", "taken", "fitting")
+        finished = done if finished is None else finished.unionByName(done)
+        state = filled.where("open").drop("open")
+    if finished is None:
+        finished = state.select("s", "taken", "fitting")
+    return cut_lineage(plan.join(finished, F.col("source").eqNullSafe(F.col("s")), "left").drop("s"))
+
+
+_TAKEN = "struct<after:bigint,before:bigint,limit:double>"
+
+
+def _fill(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """Take documents in the order of their ranks, up to the bin where the ``missing`` words are met, and fill that bin.
+
+    Documents longer than what is missing are passed over. ``open`` tells whether to go on behind that bin.
+    """
+    fits = F.col("source").eqNullSafe(F.col("s")) & (F.col("bin") > F.col("after")) & (F.col("size") <= F.col("lacking"))
+    wanted = state.select("s", "after", F.col("missing").alias("lacking"))
+    tried = ranked.join(wanted, fits)
     # Words per bin of ranks, added up in order of rank, tell the bin in which the share is met.
     so_far = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     last_bin = (
-        ranked.groupBy("source", "bin", "missing")
+        tried.groupBy("source", "bin", "lacking")
         .agg(F.sum("size").alias("words"))
         .withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
-        .where("before <= missing")
+        .where("before <= lacking")
         .groupBy("source")
         .agg(F.max(F.struct("bin", "before")).alias("last"))
         .select(F.col("source").alias("b_source"), F.col("last.bin").alias("b_bin"), F.col("last.before").alias("before"))
     )
     # There, documents are taken in order of rank as long as they fit into the words still missing.
-    in_bin = ranked.join(last_bin, F.col("source").eqNullSafe(F.col("b_source")) & (F.col("bin") == F.col("b_bin")))
+    in_bin = tried.join(last_bin, F.col("source").eqNullSafe(F.col("b_source")) & (F.col("bin") == F.col("b_bin")))
     kind = "struct<missing:double,ranks:array<double>>"
     fill = in_bin.groupBy("source", "bin").agg(
-        F.first(F.col("missing") - F.col("before")).alias("missing"),
+        F.first(F.col("lacking") - F.col("before")).alias("room"),
         F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("docs"),
     )
     fitting = F.aggregate(
         "docs",
-        F.struct("missing", F.array().alias("ranks")).cast(kind),
+        F.struct("room", F.array().alias("ranks")).cast(kind),
         lambda acc, d: F.when(
             d["size"] <= acc["missing"],
             F.struct(
@@ -146,8 +184,18 @@ def plan_mix(
             ).cast(kind),
         ).otherwise(acc),
     )
-    cuts = fill.select(F.col("source").alias("c_source"), F.col("bin").alias("last_bin"), fitting["ranks"].alias("fitting"))
-    return cut_lineage(plan.join(cuts, F.col("source").eqNullSafe(F.col("c_source")), "left").drop("c_source"))
+    filled = fill.select("source", F.col("bin").alias("last"), fitting.alias("found"))
+    found = F.col("last").isNotNull()
+    span = F.struct(F.col("after"), F.col("last").alias("before"), F.col("missing").alias("limit")).cast(_TAKEN)
+    return state.join(filled, F.col("s").eqNullSafe(F.col("source")), "left").select(
+        "s",
+        F.coalesce("found.missing", "missing").alias("missing"),
+        "target",
+        F.coalesce("last", "after").alias("after"),
+        F.when(found, F.concat("taken", F.array(span))).otherwise(F.col("taken")).alias("taken"),
+        F.when(found, F.concat("fitting", "found.ranks")).otherwise(F.col("fitting")).alias("fitting"),
+        (found & (F.col("found.missing") > NEAR * F.col("target"))).alias("open"),
+    )
 
 
 def mix_sources(
@@ -173,7 +221,9 @@ def mix_sources(
     sized = df.select(*own, key.alias("__key"), count_words(F.col(text_col)).alias("size"))
     rank = _rank(F.col("__key"), F.col("__share"), F.col("size"), F.col("__mean_size"), seed)
     bin_of = _bin(F.col("__rank"), F.col("__bins"))
-    chosen = (bin_of < F.col("__last_bin")) | (bin_of == F.col("__last_bin")) & F.array_contains("__fitting", F.col("__rank"))
+    between = F.exists("__taken", lambda t: (t["after"] < bin_of) & (bin_of < t["before"]) & (F.col("size") <= t["limit"]))
+    picked = F.coalesce(between | F.array_contains("__fitting", F.col("__rank")), F.lit(False))
+    chosen = (F.col("__share") > 0) & (picked != (F.col("__share") > 0.5))
     return (
         sized.join(plan, F.col(source_col).eqNullSafe(F.col("__source")))
         .withColumn("__rank", F.when((F.col("size") > 0) & (F.col("__share") > 0), rank))

@@ -8,7 +8,6 @@ a place of the fingerprint if they share those k-mers and their order, which edi
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +17,12 @@ from pyspark.sql import functions as F
 
 KMER = 8
 SELECTED = 2
-PLACES = 48
+PLACES = 64
 #: k-mers hashed at a time.
 BLOCK = 2_048
+#: Low bits of a hash that make room for a position where k-mers are sorted. Always the same, so
+#: that a k-mer's hash doesn't depend on the length of its text.
+POSITION_BITS = 24
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -50,30 +52,34 @@ def numbered_kmers(text: str, k: int = KMER) -> tuple[np.ndarray, np.ndarray]:
         hashes = hashes[:-step] * _MIX + hashes[step:]
         width += step
     # Sorted by hash and position in one number, equal k-mers stand together in text order.
-    bits = np.uint64(int(n).bit_length())
-    low = (np.uint64(1) << bits) - np.uint64(1)
-    order = np.sort((_mixed(hashes) & ~low) | np.arange(n, dtype=np.uint64))
-    kmers = order & ~low
-    place = np.arange(n)
+    low = np.uint64((1 << POSITION_BITS) - 1)
+    kmers, place = _mixed(hashes) & ~low, np.arange(n)
+    if n <= 1 << POSITION_BITS:
+        order = np.sort(kmers | place.astype(np.uint64))
+        kmers, positions = order & ~low, (order & low).astype(np.int64)
+    else:
+        positions = np.argsort(kmers, kind="stable")
+        kmers = kmers[positions]
     first = np.ones(n, bool)
     first[1:] = kmers[1:] != kmers[:-1]
     nth = place - np.maximum.accumulate(np.where(first, place, 0))
-    return (kmers + nth.astype(np.uint64) * _MIX) * _MIX2, (order & low).astype(np.int64)
+    return (kmers + nth.astype(np.uint64) * _MIX) * _MIX2, positions
 
 
-@functools.lru_cache
 def _factors(places: int) -> np.ndarray:
     """A hash function multiplies by an odd number of its own; 32 bits are enough to rank by."""
     return _mixed(np.arange(1, places + 1, dtype=np.uint64) * _MIX).astype(np.uint32) | np.uint32(1)
 
 
-def order_minhash(text: str, k: int = KMER, selected: int = SELECTED, places: int = PLACES) -> np.ndarray:
-    """One 16-bit number per hash function; all zero for an empty text."""
+def order_minhash(
+    text: str, k: int = KMER, selected: int = SELECTED, places: int = PLACES, factors: np.ndarray | None = None
+) -> np.ndarray:
+    """One 16-bit number per hash function; all zero for an empty text. ``factors``: those of ``places``, if at hand."""
     kmers, positions = numbered_kmers(text, k)
     n = len(kmers)
     if not n:
         return np.zeros(places, np.uint16)
-    factors = _factors(places)
+    factors = _factors(places) if factors is None else factors
     ranks = (kmers >> np.uint64(32)).astype(np.uint32)
     take = min(selected, n)
     # Blocks leave their few smallest; the smallest of all are among these.
@@ -105,8 +111,9 @@ def fingerprint(text: Column, k: int = KMER, selected: int = SELECTED, places: i
 
     @F.arrow_udf("string")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        factors = _factors(places)
         for texts in batches:
-            yield pa.array((order_minhash(t.as_py() or "", k, selected, places).astype(">u2").tobytes().hex() for t in texts), pa.string())
+            yield pa.array((order_minhash(t.as_py() or "", k, selected, places, factors).astype(">u2").tobytes().hex() for t in texts), pa.string())
 
     return of(text)
 

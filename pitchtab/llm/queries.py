@@ -99,15 +99,15 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def edit_likeness(documents: DataFrame) -> DataFrame:
     """Compare each document's fingerprint with those of an edited and of an unrelated text.
 
-    ``documents`` holds ``doc_id``, ``text``, ``edited`` and ``next_text``.
+    ``documents`` holds ``doc_id``, ``text`` and its ``fingerprint``, ``edited``, and another text's ``next_fingerprint``.
     """
     marked = documents.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        order_minhash.fingerprint(F.col("text")).alias("fingerprint"),
+        "fingerprint",
         order_minhash.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        order_minhash.fingerprint(F.col("next_text")).alias("next_fingerprint"),
+        "next_fingerprint",
     )
     return marked.select(
         *[c for c in marked.columns if c != "next_fingerprint"],

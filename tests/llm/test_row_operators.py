@@ -28,6 +28,15 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, text string")).count() == 0
 
 
+def test_mix_fills_sources_that_hold_one_long_document(spark):
+    # Made-up sources of many short documents and one about as long as all of these together.
+    rows = [(s * 10_000 + i, f"s{s:02d}", "w " * (10_000 if i == 700 else 1 + i % 12)) for s in range(60) for i in range(1_500)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(8)
+    mixed = mixing.mix_sources(df).selectExpr("source", "target", "size * copies AS taken")
+    worst = mixed.groupBy("source", "target").agg(F.sum("taken").alias("taken")).selectExpr("max(abs(taken - target) / target)").first()[0]
+    assert worst < 0.01
+
+
 def test_shards_are_exact(spark):
     rows = [(i // 2, None if i % 5 else "t", "clash") for i in range(1003)]
     got = sharding.shuffle_into_shards(spark.createDataFrame(rows, "id long, text string, shard string").repartition(7), 4).collect()
