@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pitchtab.llm.spans import match_spans, replace_spans
+from pitchtab.llm.spans import match_spans, once, replace_spans
 
 KINDS = ("email", "ip", "card", "phone")
 #: What candidates are called that fail their format's check but are judged personal, and other numbers.
@@ -240,10 +240,16 @@ def fit_classifier(df: DataFrame, found_col: str = "found") -> SpanClassifier:
 
 def _with_company(found: Column) -> Column:
     """Candidates with the vote of their company: 1 if the document has another kind that passes."""
-    passing = F.array_distinct(F.transform(F.filter(found, lambda c: c["passes"]), lambda c: c["kind"]))
-    return F.transform(
-        found, lambda c: c.withField("company", F.when(F.size(F.array_except(passing, F.array(c["kind"]))) > 0, 1).otherwise(-1))
-    )
+
+    def voted(known: Column, passing: Column) -> Column:
+        return F.transform(
+            known, lambda c: c.withField("company", F.when(F.size(F.array_except(passing, F.array(c["kind"]))) > 0, 1).otherwise(-1))
+        )
+
+    def kinds(known: Column) -> Column:
+        return F.array_distinct(F.transform(F.filter(known, lambda c: c["passes"]), lambda c: c["kind"]))
+
+    return once(found, lambda known: once(kinds(known), lambda passing: voted(known, passing)))
 
 
 def classify(found: Column, model: SpanClassifier) -> Column:
@@ -275,12 +281,13 @@ def find_personal_data(df: DataFrame, text_col: str = "text", spans_col: str = "
     own = [c for c in df.columns if c.lower() != spans_col.lower()]
     text = F.coalesce(F.col(text_col), F.lit(""))
     model = fit_classifier(df.select(candidates(text).alias("found")))
-    marked = df.select(*own, candidates(text).alias("__found")).select(*own, classify(F.col("__found"), model).alias("__spans"))
-    ordered = F.concat(
-        F.filter("__spans", lambda s: ~s["kind"].isin(*JUDGED)),
-        F.array_sort(F.filter("__spans", lambda s: s["kind"].isin(*JUDGED))),
+    ordered = once(
+        classify(candidates(text), model),
+        lambda found: F.concat(
+            F.filter(found, lambda s: ~s["kind"].isin(*JUDGED)), F.array_sort(F.filter(found, lambda s: s["kind"].isin(*JUDGED)))
+        ),
     )
-    return marked.select(*own, ordered.alias(spans_col))
+    return df.select(*own, ordered.alias(spans_col))
 
 
 def mask_personal_data(df: DataFrame, text_col: str = "text") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,52 @@ from pyspark.sql import functions as F
 CONTEXT = 32
 
 _SPAN = "struct<start:bigint,end:bigint,value:string,before:string>"
+#: Items worked through in a row; arrays grow by copying, so long ones are built from parts.
+_PART = 128
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _parts(items: Column) -> Column:
+    """An array cut into arrays of up to ``_PART`` items; an empty one makes a single empty part."""
+    last = F.greatest(F.ceil(F.size(items) / _PART) - 1, F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * _PART + 1, F.lit(_PART)))
+
+
+def _with_total(items: Column, kind: str, amount: Callable[[Column], Column], add: Callable[[Column, Column], Column]) -> Column:
+    """Each item, of SQL type ``kind``, as ``item`` with ``total``: the amounts of all items before it, added up from 0.
+
+    ``add`` may be any associative operation. Parts are added up first, so that time grows with the number of items.
+    """
+    run = f"struct<at:bigint,done:array<struct<item:{kind},total:bigint>>>"
+    offsets = "struct<at:bigint,done:array<bigint>>"
+    zero = F.lit(0).cast("bigint")
+
+    def work(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, zero, lambda at, x: add(at, amount(x)).cast("bigint")))
+        starts = F.aggregate(
+            totals,
+            F.struct(zero, F.array()).cast(offsets),
+            lambda s, t: F.struct(add(s["at"], t), F.concat(s["done"], F.array(s["at"]))).cast(offsets),
+            lambda s: s["done"],
+        )
+        return F.flatten(
+            F.zip_with(
+                parts,
+                starts,
+                lambda part, start: F.aggregate(
+                    part,
+                    F.struct(start, F.array()).cast(run),
+                    lambda s, x: F.struct(add(s["at"], amount(x)), F.concat(s["done"], F.array(F.struct(x.alias("item"), s["at"].alias("total"))))).cast(run),
+                    lambda s: s["done"],
+                ),
+            )
+        )
+
+    return once(items, lambda known: once(_parts(known), work))
 
 
 def match_spans(text: Column, pattern: str) -> Column:
@@ -33,14 +81,17 @@ def match_spans(text: Column, pattern: str) -> Column:
         ),
         lambda p: p["value"].isNotNull(),
     )
-    kind = f"struct<at:bigint,spans:array<{_SPAN}>>"
+    placed = _with_total(
+        paired, "struct<gap:bigint,before:string,size:bigint,value:string>", lambda p: p["gap"] + p["size"], lambda a, b: a + b
+    )
 
-    def add(done: Column, p: Column) -> Column:
-        start = done["at"] + p["gap"]
-        span = F.struct(start.alias("start"), (start + p["size"]).alias("end"), p["value"].alias("value"), p["before"].alias("before"))
-        return F.struct((start + p["size"]).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")).cast(kind)
+    def span(p: Column) -> Column:
+        start = p["total"] + p["item"]["gap"]
+        return F.struct(
+            start.alias("start"), (start + p["item"]["size"]).alias("end"), p["item"]["value"].alias("value"), p["item"]["before"].alias("before")
+        ).cast(_SPAN)
 
-    return F.aggregate(paired, F.struct(F.lit(0), F.array()).cast(kind), add, lambda done: done["spans"])
+    return F.transform(placed, span)
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
@@ -49,32 +100,42 @@ def replace_spans(text: Column, spans: Column) -> Column:
     Spans are taken in order of their start; of overlapping ones the first counts and the others
     widen it.
     """
+    return once(F.struct(text.alias("text"), spans.alias("spans")), lambda known: _replaced(known["text"], known["spans"]))
+
+
+def _replaced(text: Column, spans: Column) -> Column:
     kind = "struct<start:bigint,end:bigint,mark:string>"
-    merged = F.aggregate(
-        F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["mark"].alias("mark")).cast(kind))),
-        F.array().cast(f"array<{kind}>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] > s["start"]),
-            F.concat(
-                F.slice(done, F.lit(1), F.size(done) - 1),
-                F.transform(
-                    F.slice(done, F.greatest(F.size(done), F.lit(1)), F.lit(1)),
-                    lambda last: F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["mark"].alias("mark")).cast(kind),
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(s))),
-    )
-    state = "struct<at:bigint,text:string>"
-    rebuilt = F.aggregate(
-        merged,
-        F.struct(F.lit(0), F.lit("")).cast(state),
-        lambda done, s: F.struct(
-            s["end"].alias("at"),
-            F.concat(done["text"], F.substr(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), s["mark"]).alias("text"),
-        ).cast(state),
-        lambda done: F.concat(done["text"], F.substr(text, (done["at"] + 1).cast("int"))),
+    in_order = F.sort_array(
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["mark"].alias("mark")).cast(kind))
     )
-    return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+
+    def merged(reached: Column) -> Column:
+        """Spans that start behind all earlier ones, each with the end of the last that it overlaps."""
+        first = F.filter(reached, lambda r: r["total"] <= r["item"]["start"])
+        ends = F.concat(F.slice(F.transform(first, lambda r: r["total"]), 2, F.greatest(F.size(first), F.lit(1))), F.array(F.array_max(F.transform(reached, lambda r: r["item"]["end"]))))
+        return F.zip_with(first, ends, lambda r, end: F.struct(r["item"]["start"].alias("start"), end.alias("end"), r["item"]["mark"].alias("mark")))
+
+    def rebuilt(parts: Column) -> Column:
+        """Text and marks, part by part: finding a place in a text takes time in proportion to the text."""
+        ends = F.transform(parts, lambda part: F.element_at(part, -1)["end"])
+        starts = F.concat(F.array(F.lit(0).cast("bigint")), ends)
+
+        def part_text(part: Column, start: Column) -> Column:
+            own = F.substr(text, (start + 1).cast("int"), (F.element_at(part, -1)["end"] - start).cast("int"))
+            befores = F.concat(F.array(start), F.slice(F.transform(part, lambda s: s["end"]), F.lit(1), F.size(part) - 1))
+
+            def piece(near: Column, span: Column, before: Column) -> Column:
+                gap = F.substr(near, (before - start + 1).cast("int"), (span["start"] - before).cast("int"))
+                return F.concat(gap, span["mark"])
+
+            return once(own, lambda near: F.array_join(F.zip_with(part, befores, lambda span, before: piece(near, span, before)), ""))
+
+        texts = F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), part_text)
+        return F.concat(F.array_join(texts, ""), F.substr(text, (F.element_at(ends, -1) + 1).cast("int")))
+
+    reached = _with_total(in_order, kind, lambda s: s["end"], F.greatest)
+    parts = once(once(reached, merged), _parts)
+    return F.when(F.size(spans) > 0, once(parts, rebuilt)).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:
