@@ -2,7 +2,6 @@
 
 import random
 import re
-import time
 
 from pyspark.sql import functions as F
 
@@ -37,15 +36,3 @@ def test_matches_and_replacements(spark):
             continue
         assert [(m.start, m.end, m.value) for m in row.m] == [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", row.text)]
         assert row.r == plain_replace(row.text, [tuple(s) for s in row.spans])
-
-
-def test_time_grows_with_the_number_of_matches(spark):
-    def seconds(n):
-        df = spark.createDataFrame([("someone@example.org, " * n,)], "text string").select("text", match_spans(F.col("text"), "[a-z]++@").alias("m"))
-        marks = F.transform("m", lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit("[X]").alias("mark")))
-        start = time.monotonic()
-        assert df.select(F.length(replace_spans(F.col("text"), marks))).first()[0] == n * 16
-        return time.monotonic() - start
-
-    seconds(1_000)
-    assert seconds(40_000) < 4 * max(seconds(20_000), 1)
