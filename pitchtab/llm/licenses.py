@@ -9,6 +9,7 @@ can be shared. Only built-in functions touch the data.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -106,6 +107,11 @@ def _places(gaps: Column, phrase: str, label: str, n_words: Column) -> Column:
     )
 
 
+def _constant(value: object, kind: str) -> Column:
+    """A constant of any SQL type; much faster to plan than one built from thousands of single values."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def _spans(notices: tuple[tuple[str, str], ...]) -> dict[int, list[tuple[str, str]]]:
     """Notices by the length of text that each is looked for in, in words: a half longer than the longest of its kind."""
     spans: dict[int, list[tuple[str, str]]] = {}
@@ -117,6 +123,9 @@ def _spans(notices: tuple[tuple[str, str], ...]) -> dict[int, list[tuple[str, st
     return spans
 
 
+_PREFIXES = "array<struct<span:int,rank:int,label:string,family:string,place:int,need:int,notice:array<int>>>"
+
+
 def match_notices(
     texts: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, containment: float = CONTAINMENT
 ) -> DataFrame:
@@ -128,7 +137,7 @@ def match_notices(
     vocabulary = sorted({word for _, notice in notices for word in notice.split()})
     # One count for each word of the notices, over all texts.
     counted = (
-        texts.select(F.explode(F.array_intersect(_words(F.col("plain")), F.array(*map(F.lit, vocabulary)))).alias("word"))
+        texts.select(F.explode(F.array_intersect(_words(F.col("plain")), _constant(vocabulary, "array<string>"))).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n"))
         .collect()
@@ -136,7 +145,7 @@ def match_notices(
     frequency = {row["word"]: row["n"] for row in counted}
     order = {word: i for i, word in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
     prefixes, blocks = [], []
-    rank_of = F.create_map(*[F.lit(x) for pair in sorted(order.items()) for x in pair])
+    rank_of = _constant(order, "map<string,int>")
     for span, own in sorted(_spans(notices).items()):
         rare, least = set(), []
         for label, notice in own:
@@ -145,13 +154,13 @@ def match_notices(
             least.append(need)
             for place, rank in enumerate(ranks[: len(ranks) - need + 1]):
                 rare.add(rank)
-                fields = {"span": span, "rank": rank, "label": label, "family": FAMILIES.get(label, label), "place": place, "need": need}
-                prefixes.append(F.struct(*[F.lit(v).alias(k) for k, v in fields.items()], F.array(*map(F.lit, ranks)).alias("notice")))
+                family = FAMILIES.get(label, label)
+                prefixes.append({"span": span, "rank": rank, "label": label, "family": family, "place": place, "need": need, "notice": ranks})
         blocks.append(_blocks(F.col("ranks"), span, sorted(rare), min(least)))
-    prefix_table = F.broadcast(texts.sparkSession.range(1).select(F.inline(F.array(*prefixes))))
+    prefix_table = F.broadcast(texts.sparkSession.range(1).select(F.inline(_constant(prefixes, _PREFIXES))))
     # Most texts hold none of the words that every notice starts from and go no further.
     telling_ranks = _telling_ranks(notices, order, containment)
-    telling = F.array(*[F.lit(w) for w, rank in sorted(order.items()) if rank in telling_ranks])
+    telling = _constant([w for w, rank in sorted(order.items()) if rank in telling_ranks], "array<string>")
     words = texts.select("key", _words(F.col("plain")).alias("words")).where(F.arrays_overlap("words", telling))
     ranked = words.select("key", F.transform("words", lambda w: F.coalesce(F.element_at(rank_of, w), F.lit(-1))).alias("ranks"))
     # Each block leaves the text by itself, as the few numbers of its words.
@@ -182,7 +191,7 @@ def _telling_ranks(notices: tuple[tuple[str, str], ...], order: dict[str, int],
 def _blocks(ranks: Column, span: int, rare: list[int], least: int) -> Column:
     """Blocks of ``span`` words of a text that may hold a notice: ``span``, ``no`` and the sorted ``block`` of word ranks."""
     step = span // 3
-    rare_ranks = F.array(*map(F.lit, rare))
+    rare_ranks = _constant(rare, "array<int>")
 
     def block(no: Column) -> Column:
         held = F.array_sort(F.array_distinct(F.filter(F.slice(ranks, no * step + 1, F.lit(span)), lambda r: r >= 0)))
