@@ -14,6 +14,7 @@ from pitchtab.operators import player_seasons as PS
 from pitchtab.operators.column_match import match_columns
 from pitchtab.operators.column_rules import column_rules
 from pitchtab.operators.player_match import resolve_players
+from pitchtab.operators.squad_rank import playing_times, rank_squads
 from pitchtab.plans import roster_queries
 from pitchtab.session import cut_lineage, run_dir
 from pitchtab.sources import tables
@@ -90,6 +91,11 @@ def archive_column_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return match_columns(A.headers(latest), A.long_table(A.good_records(A.records(latest))))
 
 
+def squad_talent_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clubs ranked by the later playing time of players who left them."""
+    return rank_squads(cut_lineage(playing_times(PS.player_records(_latest_good(spark, base_dir)))))
+
+
 def archive_minutes_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.minutes_leaders(_latest_good(spark, base_dir))
 

@@ -17,6 +17,8 @@ from pitchtab.operators import page_parse as PP
 from pitchtab.operators import refetch_changes as RC
 from pitchtab.operators import stat_tables as ST
 from pitchtab.operators import stats_extract as SE
+from pitchtab.operators.form_breaks import form_levels, rates
+from pitchtab.operators.page_layouts import page_layouts, table_names
 from pitchtab.operators.roster_status import status_at_fetch
 from pitchtab.operators.squad_sums import squad_sums
 from pitchtab.plans import roster_queries, stats_job
@@ -292,17 +294,38 @@ def stats_archive_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats_job.publish_archive(_pages(spark, base_dir), run_dir(spark, "archive"))
 
 
-def stats_refetch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Players whose statistics were added, removed or revised from one fetch of a page to the next."""
+def _player_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fetches whose page has a player table with rows, and these tables."""
     fetches = _fetches(spark, base_dir, with_table_tag=True)
     cleaned = ST.cleaned_tables(PP.parse_bodies(fetches)).where(F.size("norm_rows") > 0)
     cleaned = cut_lineage(cleaned.select("body_key", "names", "player_idx", "norm_rows"))
     with_rows = fetches.select("url", "fetch_id", "fetched_at", "body_key").join(
         cleaned.select("body_key"), "body_key", "left_semi"
     )
+    return with_rows, cleaned
+
+
+def stats_refetch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players whose statistics were added, removed or revised from one fetch of a page to the next."""
+    with_rows, cleaned = _player_tables(spark, base_dir)
     return RC.changed_rows(H.with_previous_fetch(with_rows), RC.known_rows(cleaned))
 
 
+def player_form_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The levels at which each player's rates stood over successive fetches of a page."""
+    with_rows, cleaned = _player_tables(spark, base_dir)
+    same = H.with_previous_fetch(with_rows).where(F.col("body_key") == F.col("prev_body_key"))
+    changed = with_rows.join(same.select("fetch_id"), "fetch_id", "left_anti")
+    return form_levels(changed, rates(RC.known_rows(cleaned)))
+
+
+def stat_page_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table layout of every fetched page, and what changed since the url's previous fetch."""
+    fetches = _fetches(spark, base_dir)
+    names = table_names(ST.annotate(PP.parse_bodies(fetches)))
+    return page_layouts(fetches.select("fetch_id", "url", "fetched_at", "body_key"), names)
+
+
 def stats_team_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Players' statistics summed by squad, beside the squad table of the same page."""
     fetches = PP.usable_fetches(tables.squad_pages(spark, base_dir)).where(F.lower("html").contains("<table"))
