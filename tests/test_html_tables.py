@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from pitchtab.functions import html_doc
 from pitchtab.functions.html_doc import read_page, tooltip_label
 from pitchtab.operators import page_parse as PP
 from pitchtab.operators import stat_tables as ST
@@ -112,3 +113,35 @@ def test_broken_markup_keeps_tables_whole():
     (table,) = read_page(html)["tables"]
     assert table["rows"] == [["a", "b"], ["c", None]]
     assert tooltip_label("<b>Goals < 5</b> per game") == "Goals < 5per game"
+
+
+def test_rows_read_as_a_whole_equal_rows_read_tag_by_tag(monkeypatch):
+    # Made-up rows: plain ones, and ones whose spans, references, styles or open tags need a closer look.
+    rows = [
+        '<tr class="thead"><th>Rk</th><th> Player </th></tr>',
+        '<tr><th scope="row"> 1 </th><td><a href="/p/">Ana  Lima</a></td><td></td></tr>',
+        "<tr><td>O&#39;Maren &amp; Co&nbsp;</td>\n <td><b>1</b>,234\n5</td></tr> ",
+        "<tr><td>a &am<b>p;</b> b</td><td>AT&T</td></tr>",
+        '<tr><td rowspan="2">x</td><td colspan="2">y</td></tr>',
+        "<tr><td>z</td><td>w</td></tr>",
+        '<tr><td style="display:none">gone</td><td>kept</td></tr>',
+        "<tr><td>open<td>cells</tr>",
+        '<tr><th data-tip="Goals">Gls</th><td>1 < 2</td></tr>',
+        "<tr></tr>",
+    ]
+    orders = [rows, rows[::-1], rows[3:] + rows[:3], rows[:3], rows[:1]]
+    pages = [f"<div{hidden}><table><tbody>{''.join(order)}</tbody></table></div>" for order in orders for hidden in ("", ' style="display:none"')]
+    whole = [read_page(page) for page in pages]
+    assert whole[6]["tables"][0]["rows"] == [["1", "Ana Lima", None], ["O'Maren & Co", "1,234 5", None]]
+    monkeypatch.setattr("pitchtab.functions.html_doc._PageReader._plain_rows", lambda reader, at: at)
+    assert whole == [read_page(page) for page in pages]
+
+
+def test_plain_rows_are_not_read_tag_by_tag(monkeypatch):
+    """Reading a long table must not take a call for each of its cells."""
+    seen = []
+    start = html_doc._PageReader.handle_starttag
+    monkeypatch.setattr(html_doc._PageReader, "handle_starttag", lambda reader, tag, attrs: (seen.append(tag), start(reader, tag, attrs)))
+    page = read_page("<table><tbody>" + '<tr><th scope="row">1</th><td class="right">2</td></tr>\n' * 500 + "</tbody></table>")
+    assert page["tables"][0]["n_rows"] == 500
+    assert seen == ["table", "tbody"]
