@@ -72,13 +72,16 @@ def form_levels(fetches: DataFrame, rates: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def starts(series: pa.Array) -> pa.Array:
-        return pa.array([level_starts(np.array(values, float)) for values in series.to_pylist()], pa.list_(pa.int32()))
+        found = [None if values is None else level_starts(np.array(values, float)) for values in series.to_pylist()]
+        return pa.array(found, pa.list_(pa.int32()))
 
     cells = fetches.join(rates, "body_key").select("url", "player", "squad", "fetched_at", "fetch_id", F.explode("rates").alias("rate"))
     series = cells.groupBy("url", "player", "squad", F.col("rate.raw_name").alias("raw_name")).agg(
         F.array_sort(F.collect_list(F.struct("fetched_at", "fetch_id", F.col("rate.value").alias("value")))).alias("series")
     )
-    found = series.withColumn("starts", starts(F.col("series.value")))
+    # Most series are too short to be split: these have one level and are not sent to Python.
+    long_ones = F.when(F.size("series") >= 2 * LEAST, F.col("series.value"))
+    found = series.withColumn("starts", F.coalesce(starts(long_ones), F.array(F.lit(0))))
     levels = found.select(*SERIES, "series", "starts", F.posexplode("starts").alias("at", "start"))
     stop = F.coalesce(F.get("starts", F.col("at") + 1), F.size("series"))
     level = levels.select(*SERIES, "at", F.slice("series", F.col("start") + 1, stop - F.col("start")).alias("level"))
