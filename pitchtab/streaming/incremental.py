@@ -89,7 +89,10 @@ class StatsIngest:
         if fresh.isEmpty():
             return None
         batch, attempt = self.log.next_batch(), new_attempt()
-        batch_pages = pages.join(fresh, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+        # Only the narrow side of the join is held in memory; whole pages are neither sorted nor, without repeats, grouped.
+        batch_pages = pages.join(fresh.hint("shuffle_hash"), "fetch_id", "left_semi")
+        if batch_pages.select("fetch_id").count() > fresh.where("fetch_id IS NOT NULL").count():
+            batch_pages = batch_pages.dropDuplicates(["fetch_id"])
         outputs = stats_job.run(self.spark, batch_pages, self.log.path("csv", batch, attempt))
         if outputs.exported is not None:
             outputs.exported.count()
