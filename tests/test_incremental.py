@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pitchtab.operators import page_history as H
@@ -103,3 +104,24 @@ def test_latest_fetch_counts_repeated_fetches_once(spark, sf_small, tmp_path):
     twice.upsert(q, version=1, track_seen=True)
     twice.upsert(q, version=1, track_seen=True)
     assert normalized(twice.read().collect()) == normalized(once.read().collect())
+
+
+def test_stats_ingest_groups_pages_only_if_a_fetch_repeats(spark, tmp_path, monkeypatch):
+    # Made-up fetches.
+    rows = [(i, f"u{i}", 2025, "misc", None, 200, f"<p>{i}</p>") for i in range(5)]
+    pages = spark.createDataFrame(rows, tables.STAT_PAGES)
+    handed = []
+
+    class Stopped(Exception):
+        pass
+
+    def stop(_, batch, out_dir):
+        handed.append(batch)
+        raise Stopped
+
+    monkeypatch.setattr("pitchtab.plans.stats_job.run", stop)
+    for name, delivery in (("once", pages), ("twice", pages.union(pages))):
+        with pytest.raises(Stopped):
+            StatsIngest(spark, str(tmp_path / name)).run(delivery)
+    assert "Aggregate" not in handed[0]._jdf.queryExecution().executedPlan().toString()
+    assert [sorted(r.fetch_id for r in batch.collect()) for batch in handed] == [[0, 1, 2, 3, 4]] * 2

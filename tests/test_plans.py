@@ -59,3 +59,7 @@ def test_page_sources_are_shuffled_once_and_parsed_pages_never_broadcast(spark,
 
 def _formatted(spark):
     return spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+
+
+def test_label_counts_are_not_worked_out_twice(spark, sf_small):
+    assert "MapInArrow" not in _plan(stats_queries.glossary_label_heavy_hitters(spark, sf_small))
