@@ -31,9 +31,14 @@ from pitchtab.sources.store import is_folder
 from pitchtab.streaming.progress import BatchLog, new_attempt
 
 
-def file_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Stored bytes that a micro-batch takes, at least one file. Each batch runs a dozen jobs however little it
+#: brings, so small files are taken together.
+BATCH_BYTES = 256 << 20
+
+
+def file_stream(spark: SparkSession, base_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stored input table, one file or a folder of part files, read as a stream with its declared schema."""
-    stream = spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(tables.SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     table = f"{base_dir}/{name}.parquet"
     if is_folder(spark, table):
         return stream.parquet(table)

@@ -4,6 +4,7 @@ import datetime
 
 from pitchtab.plans import stats_job, stats_queries, stream_queries
 from pitchtab.sources import tables
+from pitchtab.streaming import streams
 
 # A made-up page: a squad table, then the player table with a repeated header row among 60 players.
 PLAYERS = "".join(f"<tr><td>{i}</td><td>P{i}</td><td>Reds</td><td>1,{i:03d}</td></tr>" for i in range(60))
@@ -46,6 +47,16 @@ def test_streams_read_every_file_of_a_folder(spark, tmp_path):
     assert sorted(r.url for r in stream_queries.stat_page_latest_stream(spark, base).collect()) == ["u1", "u2", "u5"]
 
 
+def test_small_files_are_streamed_together(spark, tmp_path):
+    base = stored(spark, tmp_path / "t")
+    together, singly = [], []
+    streams.run_batches(streams.file_stream(spark, base, "stat_pages"), lambda batch, _: together.append(batch.count()), str(tmp_path / "a"))
+    one = streams.file_stream(spark, base, "stat_pages", batch_bytes=1)
+    streams.run_batches(one, lambda batch, _: singly.append(batch.count()), str(tmp_path / "b"))
+    assert together == [6]
+    assert len(singly) == 3 and sum(singly) == 6
+
+
 def rows(df, *columns):
     return sorted(tuple(r) for r in df.select(*columns).collect())
 
