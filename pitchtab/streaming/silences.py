@@ -94,7 +94,8 @@ class SilenceWatch:
             return
         attempt = new_attempt()
         path = self.log.path("fetches", batch_id, attempt)
-        narrow(batch).write.partitionBy("part").mode("errorifexists").parquet(path)
+        # One file a part, not one for each part and task.
+        narrow(batch).repartition("part").write.partitionBy("part").mode("errorifexists").parquet(path)
         schema = T.StructType(_FETCHES.fields)
         new = self.spark.read.schema(schema).parquet(path)
         parts = [row["part"] for row in new.select("part").distinct().collect()]

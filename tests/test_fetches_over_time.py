@@ -72,6 +72,12 @@ def test_silences_whatever_the_order_of_arrival(spark, tmp_path):
     assert watch.alerts().count() == len(plain_silences(fetches)) > 5
 
 
+def test_stored_fetches_are_one_file_a_part(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", 2024, "x", day(i), 200, "x") for i in range(40)], tables.STAT_PAGES).repartition(4)
+    SilenceWatch(spark, str(tmp_path / "watch")).handle(pages, 0)
+    assert len(list((tmp_path / "watch" / "fetches").rglob("*.parquet"))) == 1
+
+
 def test_players_in_ranges_of_days(spark, tmp_path):
     shown = {0: "abc", 3: "cd", 9: "ae", 40: "abcdf", 41: "b", 130: "a"}
     fetches = [(n, "u", 2024, "x", day(n, 23), 200, page([(p, "Reds") for p in players])) for n, players in shown.items()]
