@@ -149,8 +149,9 @@ def roster_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpoint:
         touched = batch.select("doc_id").distinct()
         stored = log.read("pages", tables.ROSTER_PAGES, up_to=batch_id - 1).drop("batch")
         doc_pages = stored.unionByName(batch.select(*stored.columns)).join(touched, "doc_id", "left_semi")
-        records = R.roster_records(doc_pages, files)
-        records.write.mode("errorifexists").parquet(log.path("records", batch_id, attempt))
+        written = log.path("records", batch_id, attempt)
+        R.roster_records(doc_pages, files).write.mode("errorifexists").parquet(written)
+        records = spark.read.schema(RECORDS).parquet(written)
         counts = records.groupBy("doc_id", "season", "category").agg(F.count(F.lit(1)).alias("n"))
         counts.write.mode("errorifexists").parquet(log.path("counts", batch_id, attempt))
         touched.write.mode("errorifexists").parquet(log.path("touched", batch_id, attempt))
