@@ -132,6 +132,7 @@ def test_rows_read_as_a_whole_equal_rows_read_tag_by_tag(monkeypatch):
     orders = [rows, rows[::-1], rows[3:] + rows[:3], rows[:3], rows[:1]]
     pages = [f"<div{hidden}><table><tbody>{''.join(order)}</tbody></table></div>" for order in orders for hidden in ("", ' style="display:none"')]
     whole = [read_page(page) for page in pages]
+    assert [read_page(page, with_tables=False) for page in pages] == [{**page, "tables": []} for page in whole]
     assert whole[6]["tables"][0]["rows"] == [["1", "Ana Lima", None], ["O'Maren & Co", "1,234 5", None]]
     monkeypatch.setattr("pitchtab.functions.html_doc._PageReader._plain_rows", lambda reader, at: at)
     assert whole == [read_page(page) for page in pages]

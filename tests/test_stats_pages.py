@@ -2,6 +2,7 @@
 
 import datetime
 
+from pitchtab.operators import page_parse
 from pitchtab.plans import stats_job, stats_queries, stream_queries
 from pitchtab.sources import tables
 from pitchtab.streaming import streams
@@ -57,6 +58,19 @@ def test_small_files_are_streamed_together(spark, tmp_path):
     assert len(singly) == 3 and sum(singly) == 6
 
 
+def test_fetches_share_a_page_without_another_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(page_parse, "SHARED_BY", 2)
+    pages = spark.range(9).selectExpr("id AS fetch_id", "if(id < 7, '<p>one</p>', '<p>two</p>') AS html")
+    fetches = page_parse.usable_fetches(pages)
+    shared = page_parse.parse_shared(fetches, page_parse.fetch_keys(fetches))
+    assert rows(page_parse.per_fetch(shared), "fetch_id", "text") == [(i, "one" if i < 7 else "two") for i in range(9)]
+    assert shared.count() > 2
+    base = stored(spark, tmp_path / "t")
+    for query in (stats_queries.cell_normalize, stats_queries.column_name_clean, stats_queries.page_text_extract):
+        after_reading = query(spark, base)._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+        assert "Exchange" not in after_reading and "Join" not in after_reading
+
+
 def rows(df, *columns):
     return sorted(tuple(r) for r in df.select(*columns).collect())
 
