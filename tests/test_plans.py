@@ -63,3 +63,8 @@ def _formatted(spark):
 
 def test_label_counts_are_not_worked_out_twice(spark, sf_small):
     assert "MapInArrow" not in _plan(stats_queries.glossary_label_heavy_hitters(spark, sf_small))
+
+
+def test_unlabelled_columns_are_counted_without_a_shuffle_of_their_own(spark, sf_small):
+    counted, looked_up = (_plan(getattr(stats_queries, name)(spark, sf_small)) for name in ("unlabelled_columns", "column_label_lookup"))
+    assert counted.count("Exchange") == looked_up.count("Exchange")
