@@ -1,5 +1,7 @@
 """Page reading and table naming on small made-up pages."""
 
+from html.parser import HTMLParser
+
 from pyspark.sql import functions as F
 
 from pitchtab.functions import html_doc
@@ -146,3 +148,15 @@ def test_plain_rows_are_not_read_tag_by_tag(monkeypatch):
     page = read_page("<table><tbody>" + '<tr><th scope="row">1</th><td class="right">2</td></tr>\n' * 500 + "</tbody></table>")
     assert page["tables"][0]["n_rows"] == 500
     assert seen == ["table", "tbody"]
+
+
+def test_elements_of_text_are_taken_as_a_whole(monkeypatch):
+    singly = []
+    parse = HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: singly.append(i) or parse(self, i))
+    lines = "<{0}>G+A -- Goals &amp; assists</{0}>\n" * 3
+    page = '<table><tr><{1} data-tip="Goals">Gls</{1}><{1} aria-label="Age">A &lt; B</{1}></tr></table>' + lines
+    got = read_page(page.format("p", "th"))
+    assert len(singly) == 2  # the table and its row
+    assert got == read_page(page.format("P", "TH"))
+    assert [t["label"] for t in got["tips"]] == ["Goals", "Age"] and got["text"].startswith("GlsA < BG+A -- Goals & assists\n")
