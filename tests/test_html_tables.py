@@ -160,3 +160,24 @@ def test_elements_of_text_are_taken_as_a_whole(monkeypatch):
     assert len(singly) == 2  # the table and its row
     assert got == read_page(page.format("P", "TH"))
     assert [t["label"] for t in got["tips"]] == ["Goals", "Age"] and got["text"].startswith("GlsA < BG+A -- Goals & assists\n")
+
+
+def test_text_and_tooltips_are_found_without_a_tree(monkeypatch):
+    """Without tables, ordinary pages take no call for each tag, and give what the parser gives."""
+    # Made-up pages: ordinary ones, then ones that only the parser can tell.
+    head = '<!DOCTYPE html>\n<html><head><title>A &amp; B</title><script>x = "<th>";</script></head><!-- <th>no</th> -->'
+    cells = '<th data-tip="&lt;b&gt;Goals&lt;/b&gt;">G<!-- - -->ls </th><th aria-label=""> <a data-tip="In"> A</a> &lt; B</th><th>Rk</th>'
+    ordinary = [
+        f"{head}<table><tr>{cells}</tr></table><p>a &am<b>p;</b> b &amp<i>;</i></p>",
+        "no tags &amp",
+        "",
+        '<th data-tip="&#1;"><a title="x data-tip=" class="y">A</a><span data-tip="1" data-tip="2 &gt; 1">B</span></th>',
+    ]
+    odd = ["<th>a<td>b</th>", "<th>open", "1 < 2 <p>x", "<template><p>x</p></template>y", "<!-- a -- b --> c", "<script>'</p>'</script>d", "<P>e</P>", "<p title='>'>f"]
+    whole = [read_page(page) for page in ordinary + odd]
+    assert [read_page(page, with_tables=False) for page in ordinary + odd] == [{**page, "tables": []} for page in whole]
+    assert [read_page(page, with_tables=False, with_tips=False)["text"] for page in ordinary + odd] == [page["text"] for page in whole]
+    assert [read_page(page, with_tips=False) for page in ordinary + odd] == [{**page, "tips": []} for page in whole]
+    monkeypatch.setattr(html_doc, "_PageReader", None)
+    assert [read_page(page, with_tables=False) for page in ordinary[1:]] == [{**page, "tables": []} for page in whole[1:4]]
+    assert read_page(ordinary[0], with_tables=False, with_tips=False)["text"] == whole[0]["text"]
